@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from revlens.operators.common import business_categories, count_rows, distinct_reviews
 from revlens.operators.ranking import asc, desc, top_k
+from revlens.functions.sqltext import BUSINESS as _BIZ
+from revlens.functions.sqltext import DISTINCT_REVIEWS as _DREV
+from revlens.functions.sqltext import VISITS as _VISITS
 
 
 def top_rated_businesses(business: DataFrame, k: int = 10) -> DataFrame:
@@ -149,3 +152,76 @@ def approx_rating_quantiles_by_city(business: DataFrame, accuracy: int = 10000)
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p75"),
     )
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----------------
+
+
+TOP_RATED_BUSINESSES_SQL = """
+SELECT business_id, name, stars FROM business
+ORDER BY stars DESC NULLS LAST, business_id ASC NULLS LAST LIMIT 10"""
+
+MOST_REVIEWED_BUSINESSES_SQL = """
+SELECT business_id, name, review_count FROM business
+ORDER BY review_count DESC NULLS LAST, business_id ASC NULLS LAST LIMIT 10"""
+
+TOP_CITIES_BY_BUSINESSES_SQL = """
+SELECT city, count(*) AS merchant_count FROM business GROUP BY city
+ORDER BY merchant_count DESC NULLS LAST, city ASC NULLS LAST LIMIT 10"""
+
+TOP_STATES_BY_BUSINESSES_SQL = """
+SELECT state, count(*) AS merchant_count FROM business GROUP BY state
+ORDER BY merchant_count DESC NULLS LAST, state ASC NULLS LAST LIMIT 5"""
+
+TOP_CITIES_BY_RATING_SQL = """
+SELECT city, avg(stars) AS avg_stars FROM business GROUP BY city
+ORDER BY avg_stars DESC NULLS LAST, city ASC NULLS LAST LIMIT 10"""
+
+TOP_CHAINS_SQL = """
+SELECT name, count(name) AS merchant_count, avg(stars) AS avg_rating FROM business GROUP BY name
+ORDER BY merchant_count DESC NULLS LAST, name ASC NULLS LAST LIMIT 20"""
+
+TOP_FIVE_STAR_NAMES_SQL = """
+SELECT name, count(*) AS five_star_count FROM business WHERE stars = 5.0 GROUP BY name
+ORDER BY five_star_count DESC NULLS LAST, name ASC NULLS LAST LIMIT 20"""
+
+TOP_FIVE_STAR_REVIEW_NAMES_SQL = """
+SELECT b.name, count(*) AS five_star_count
+FROM review r JOIN business b ON r.business_id = b.business_id
+WHERE r.stars = 5.0 GROUP BY b.name
+ORDER BY five_star_count DESC NULLS LAST, b.name ASC NULLS LAST LIMIT 20"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH {_BIZ}, e AS (SELECT unnest(categories) AS category FROM biz)
+SELECT category, count(*) AS business_count FROM e GROUP BY category
+ORDER BY business_count DESC NULLS LAST, category ASC NULLS LAST LIMIT 10"""
+
+CATEGORY_RATINGS_SQL = f"""
+WITH {_BIZ}, e AS (SELECT unnest(categories) AS category, stars FROM biz)
+SELECT category, avg(stars) AS avg_stars FROM e GROUP BY category
+ORDER BY avg_stars DESC NULLS LAST, category ASC"""
+
+CATEGORY_CITY_COUNTS_SQL = f"""
+WITH {_BIZ}, e AS (SELECT city, business_id, unnest(categories) AS category FROM biz)
+SELECT city, category, count(DISTINCT business_id) AS business_count FROM e GROUP BY city, category"""
+
+CATEGORY_REVIEWS_PER_YEAR_SQL = f"""
+WITH {_DREV}, {_BIZ},
+e AS (SELECT business_id, unnest(categories) AS category FROM biz),
+cats AS (SELECT DISTINCT business_id, category FROM e)
+SELECT c.category, CAST(year(r.date) AS INT) AS year, count(*) AS review_count
+FROM dreviews r JOIN cats c ON r.business_id = c.business_id
+GROUP BY 1, 2"""
+
+BUSINESS_SCORECARD_SQL = f"""
+WITH {_DREV}, {_VISITS},
+rs AS (SELECT business_id, count(*) AS reviews, avg(stars) AS review_stars FROM dreviews GROUP BY business_id),
+ts AS (SELECT business_id, count(*) AS tips FROM (SELECT DISTINCT * FROM tip) GROUP BY business_id),
+vs AS (SELECT business_id, count(*) AS checkins FROM visits GROUP BY business_id)
+SELECT b.business_id, b.name, b.city, b.state, b.stars, b.review_count,
+       coalesce(rs.reviews, 0) AS reviews, rs.review_stars,
+       coalesce(ts.tips, 0) AS tips, coalesce(vs.checkins, 0) AS checkins
+FROM business b
+LEFT JOIN rs ON b.business_id = rs.business_id
+LEFT JOIN ts ON b.business_id = ts.business_id
+LEFT JOIN vs ON b.business_id = vs.business_id"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.sqltext import USERS as _USERS
 from revlens.session import ensure_checkpoint_dir
 
 
@@ -168,3 +169,12 @@ def friend_graph_components(users: DataFrame, edges: DataFrame | None = None) ->
     edges = friend_edges(users) if edges is None else edges
     cc = connected_components(edges, users.select(F.col("user_id").alias("user_id")), vertex="user_id")
     return cc.select("user_id", "component")
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----------------
+
+FRIEND_EDGES_SQL = f"""
+WITH {_USERS},
+l AS (SELECT user_id AS a, unnest(friends) AS b FROM users),
+p AS (SELECT least(a, b) AS src, greatest(a, b) AS dst, a < b AS fwd FROM l WHERE a <> b)
+SELECT src, dst, bool_or(fwd) AND bool_or(NOT fwd) AS mutual FROM p GROUP BY 1, 2"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.sqltext import REVIEWS as _REV
+
 # Reasons a review row is set aside, in the order they are checked.
 REASONS = ("bad_date", "bad_stars", "unknown_business", "unknown_user", "negative_votes")
 
@@ -56,3 +58,20 @@ def clean_rows(checked: DataFrame) -> DataFrame:
 def review_quarantine(reviews: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """The quarantine of a review table: review_id and reason per failed check."""
     return quarantine_rows(with_review_problems(reviews, business, users))
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----------------
+
+REVIEW_QUARANTINE_SQL = f"""
+WITH {_REV},
+c AS (
+  SELECT review_id, [
+    CASE WHEN date IS NULL THEN 'bad_date' END,
+    CASE WHEN stars IS NULL OR stars NOT IN (1, 2, 3, 4, 5) THEN 'bad_stars' END,
+    CASE WHEN business_id NOT IN (SELECT business_id FROM business WHERE business_id IS NOT NULL)
+         THEN 'unknown_business' END,
+    CASE WHEN user_id NOT IN (SELECT user_id FROM reviewer WHERE user_id IS NOT NULL) THEN 'unknown_user' END,
+    CASE WHEN useful < 0 OR funny < 0 OR cool < 0 THEN 'negative_votes' END] AS checks
+  FROM reviews),
+r AS (SELECT review_id, unnest(checks) AS reason FROM c)
+SELECT review_id, reason FROM r WHERE reason IS NOT NULL"""

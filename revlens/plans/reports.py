@@ -324,3 +324,13 @@ def review_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return L.review_topic_clusters(t.reviews(), t.stopwords())
+
+
+# ---- whole batch -------------------------------------------------------------------
+
+
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch report of root in one job, as (report, record) rows."""
+    from revlens.plans.suite import report_suite as run
+
+    return run(spark, root)

@@ -39,3 +39,11 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
             if is_complete(spark, sub):
                 out.append(sub)
     return sorted(out)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Direct sub-folders of folder, sorted by name (empty if folder is missing)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
