@@ -57,7 +57,7 @@ def connected_components(
     by one task.
 
     vertices (one column named `vertex`) adds isolated vertices; endpoints of
-    edges are always included. Returns (vertex, component).
+    edges, self-loops included, are always vertices. Returns (vertex, component).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -90,7 +90,7 @@ def connected_components(
             break
     else:
         raise RuntimeError("connected components did not converge")
-    ends = cur.select(F.col("a").alias(vertex)).union(cur.select(F.col("b").alias(vertex)))
+    ends = edges.select(F.col(src).alias(vertex)).union(edges.select(F.col(dst).alias(vertex)))
     if vertices is not None:
         ends = ends.union(vertices.select(F.col(vertex)))
     allv = ends.where(F.col(vertex).isNotNull()).distinct()
