@@ -9,12 +9,29 @@ from pyspark.sql import functions as F
 def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
     """One row per review_id with the given columns.
 
-    Repeated deliveries of a review are identical, so any copy will do. The
-    shuffle is keyed by review_id, which is spread evenly whatever the skew of
+    Rows that share a review_id are copies of one delivery, so dropping
+    duplicate rows of (review_id, cols) keeps exactly one row per review. As
+    a plain distinct this runs as a hash aggregation that removes copies map
+    side before the shuffle (no sort of the texts), and the shuffle is keyed by
+    the row, review_id first, which is spread evenly whatever the skew of
     businesses or users.
     """
     wanted = ["review_id", *[c for c in cols if c != "review_id"]]
-    return reviews.select(*wanted).dropDuplicates(["review_id"])
+    return reviews.select(*wanted).distinct()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when a scan yields fewer partitions than cores.
+
+    A large file written as a single row group is read by one task, and
+    CPU-heavy text work fused into that scan would then run on one core. A
+    scan of many files or row groups already has enough partitions and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def business_categories(business: DataFrame, *cols: str) -> DataFrame:

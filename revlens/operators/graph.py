@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import USERS as _USERS
-from revlens.session import ensure_checkpoint_dir
+from revlens.session import checkpoint
 
 
 def friend_edges(users: DataFrame) -> DataFrame:
@@ -30,10 +30,10 @@ def friend_edges(users: DataFrame) -> DataFrame:
     )
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
+def _undirected(pairs: DataFrame) -> DataFrame:
     return (
-        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-        .select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
 
@@ -59,9 +59,12 @@ def connected_components(
     vertices (one column named `vertex`) adds isolated vertices; endpoints of
     edges, self-loops included, are always vertices. Returns (vertex, component).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    cur = _undirected(edges, src, dst).checkpoint()
+    pairs = checkpoint(
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+            F.col("a").isNotNull() & F.col("b").isNotNull()
+        )
+    )
+    cur = checkpoint(_undirected(pairs))
     for _ in range(max_rounds):
         both = cur.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             cur.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -83,14 +86,15 @@ def connected_components(
             .where(F.col("a") != F.col("b"))
             .distinct()
         )
-        cur = small.checkpoint()
+        cur = checkpoint(small)
+        # Done when the edges form stars: no centre is also a leaf, no leaf has two centres.
         centre_is_leaf = cur.select("a").join(cur.select(F.col("b").alias("a")), "a", "left_semi")
         many_centres = cur.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        if centre_is_leaf.limit(1).count() == 0 and many_centres.limit(1).count() == 0:
+        if centre_is_leaf.select("a").union(many_centres.select("b")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    ends = edges.select(F.col(src).alias(vertex)).union(edges.select(F.col(dst).alias(vertex)))
+    ends = pairs.select(F.col("a").alias(vertex)).union(pairs.select(F.col("b").alias(vertex)))
     if vertices is not None:
         ends = ends.union(vertices.select(F.col(vertex)))
     allv = ends.where(F.col(vertex).isNotNull()).distinct()
@@ -107,48 +111,61 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tol: float = 1e-6,
-    check_every: int = 5,
+    check_every: int = 4,
     max_iter: int = 500,
+    broadcast_max_vertices: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank of an undirected graph: returns (vertex, rank).
 
     An edge {u, v} of weight w links u to v and v to u with weight w; a
     self-loop links a vertex to itself once. Every vertex has a link, so rank
-    mass is conserved and ranks sum to 1. Power iteration runs until the
-    largest relative change of a rank between two iterations is below tol.
+    mass is conserved and ranks sum to 1, and every vertex receives rank, so an
+    iteration is one join of the link table with the ranks and one sum per
+    target. Iteration starts from the strength-proportional vector (the
+    stationary walk of an undirected graph, close to the answer) and runs until
+    the largest relative change of a rank between two iterations is below tol.
+
+    The link table is the large side of every iteration and is never moved:
+    the rank table (one row per vertex, counted exactly before iterating) is
+    broadcast when there are at most broadcast_max_vertices vertices, and
+    joined by a shuffle otherwise.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
+    e = checkpoint(
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
+    )
     links = e.select(F.col("a").alias("s"), F.col("b").alias("t"), "w").union(
         e.where(F.col("a") != F.col("b")).select(F.col("b").alias("s"), F.col("a").alias("t"), "w")
     )
-    out_weight = links.groupBy("s").agg(F.sum("w").alias("ws"))
-    norm = links.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("ws")).alias("p"))
-    norm = norm.repartition("s").checkpoint()
-    verts = norm.select(F.col("s").alias("v")).distinct().checkpoint()
-    n = verts.count()
+    out_weight = checkpoint(links.groupBy("s").agg(F.sum("w").alias("ws")))
+    stats = out_weight.agg(F.count(F.lit(1)).alias("n"), F.sum("ws").alias("total")).first()
+    n, total = stats["n"], stats["total"]
     if n == 0:
-        return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))
+        return out_weight.select(F.col("s").alias("vertex"), F.lit(0.0).alias("rank"))
+    norm = checkpoint(links.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("ws")).alias("p")))
     base = (1.0 - damping) / n
-    ranks = verts.select("v", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"))
+
+    small = n <= broadcast_max_vertices
+
+    def step(ranks: DataFrame) -> DataFrame:
+        side = ranks.select(F.col("v").alias("s"), "rank")
+        flow = norm.join(F.broadcast(side) if small else side, "s")
+        return flow.groupBy(F.col("t").alias("v")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")
+        )
+
+    ranks = out_weight.select(
+        F.col("s").alias("v"), (F.lit(base) + F.lit(damping) * F.col("ws") / F.lit(total)).alias("rank")
+    )
     done = 0
     while done < max_iter:
-        for _ in range(check_every):
-            flow = (
-                norm.join(ranks.select(F.col("v").alias("s"), "rank"), "s")
-                .groupBy(F.col("t").alias("v"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            )
-            ranks = verts.join(ranks.select("v", F.col("rank").alias("prev")), "v").join(flow, "v", "left").select(
-                "v",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                "prev",
-            )
-            done += 1
-        ranks = ranks.checkpoint()
+        for _ in range(check_every - 1):
+            ranks = step(ranks)
+        last = step(ranks).join(ranks.select("v", F.col("rank").alias("prev")), "v")
+        done += check_every
+        ranks = checkpoint(last)
         change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-        if change is not None and change < tol:
+        ranks = ranks.select("v", "rank")
+        if change is None or change < tol:
             break
     return ranks.select(F.col("v").alias("vertex"), "rank")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,3 +64,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/revlens/{name}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the shared work folder (computed once, eagerly).
+
+    The result's lineage starts at the checkpoint files, so a lost executor
+    never replays earlier iterations of a loop.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
