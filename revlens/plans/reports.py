@@ -242,6 +242,10 @@ def top_users_by_tips(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return A.top_users_by_tips(Tables(spark, root).tips(), k)
 
 
+def tips_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.tips_per_year(Tables(spark, root).tips())
+
+
 def business_activity(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return A.business_activity(t.business(), t.checkins())
