@@ -92,9 +92,14 @@ def category_ratings(business: DataFrame) -> DataFrame:
 
 
 def category_city_counts(business: DataFrame) -> DataFrame:
-    """Number of distinct businesses per (exact city, category)."""
+    """Number of distinct businesses per (exact city, category).
+
+    business_id is unique in the business table and each business's
+    categories are made distinct before unfolding, so counting rows counts
+    distinct businesses in one shuffle.
+    """
     pairs = business_categories(business, "city")
-    return pairs.groupBy("city", "category").agg(F.count_distinct("business_id").alias("business_count"))
+    return pairs.groupBy("city", "category").agg(count_rows("business_count"))
 
 
 def category_reviews_per_year(reviews: DataFrame, business: DataFrame) -> DataFrame:
