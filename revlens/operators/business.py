@@ -16,9 +16,13 @@ from revlens.functions.sqltext import DISTINCT_REVIEWS as _DREV
 from revlens.functions.sqltext import VISITS as _VISITS
 
 
-def top_rated_businesses(business: DataFrame, k: int = 10) -> DataFrame:
-    """The k businesses with the highest stored rating, ties by id."""
-    return top_k(business.select("business_id", "name", "stars"), k, [desc("stars"), asc("business_id")])
+def top_rated_businesses(business: DataFrame, k: int = 10, columns=None) -> DataFrame:
+    """The k businesses with the highest stored rating, ties by id.
+
+    Returns business_id, name and stars, or the given columns ("*" for all).
+    """
+    cols = ["business_id", "name", "stars"] if columns is None else list(columns)
+    return top_k(business, k, [desc("stars"), asc("business_id")]).select(*cols)
 
 
 def most_reviewed_businesses(business: DataFrame, k: int = 10) -> DataFrame:
@@ -57,8 +61,14 @@ def top_chains(business: DataFrame, k: int = 20) -> DataFrame:
     return top_k(chains, k, [desc("merchant_count"), asc("name")])
 
 
-def top_five_star_names(business: DataFrame, k: int = 20) -> DataFrame:
-    """The k names with the most locations whose stored rating is exactly 5.0."""
+def top_five_star_names(business: DataFrame, k: int = 20, reviews: DataFrame | None = None) -> DataFrame:
+    """The k names with the most locations whose stored rating is exactly 5.0.
+
+    Given reviews, counts five-star reviews per name instead
+    (see top_five_star_review_names).
+    """
+    if reviews is not None:
+        return top_five_star_review_names(business, reviews, k)
     five = business.where(F.col("stars") == 5.0).groupBy("name").agg(count_rows("five_star_count"))
     return top_k(five, k, [desc("five_star_count"), asc("name")])
 
