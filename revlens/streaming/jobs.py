@@ -22,11 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens import schemas
 from revlens.functions.text import plain_words
 from revlens.operators import quality
-from revlens.operators.ranking import asc, desc, top_k
+from revlens.operators.ranking import asc, desc
 from revlens.plans.tables import Tables
 from revlens.session import fresh_work_path
 from revlens.sources import loaders
-from revlens.streaming.sinks import EpochSink, latest_per_key, read_epochs
+from revlens.streaming.sinks import EpochSink, RunningTopK, latest_per_key, newest_committed_before, read_epochs
 
 
 @dataclass(frozen=True)
@@ -232,24 +232,39 @@ def stream_business_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_word_counts(
-    spark: SparkSession, source: FileStream, paths: StreamPaths,
+    spark: SparkSession, source: FileStream, paths: StreamPaths, k: int = 20,
     available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Running counts of every plain word (the full counts are the streaming state)."""
+    """Running counts of every plain word (the full counts are the streaming state),
+    emitting the current top k after every micro-batch."""
     words = loaders.normalise_reviews(source.read(spark)).select(F.explode(plain_words("text")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    return _start_changelog("word_counts", counts, paths, available_now, processing_time)
+    writer = (
+        counts.writeStream.queryName("word_counts").outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(RunningTopK(paths.output, "word", "word_count", k))
+    )
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_top_words(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The top k words as of the newest committed micro-batch, most frequent first."""
+    newest = newest_committed_before(spark, f"{paths.output}/top")
+    if newest is None:
+        return spark.createDataFrame([], "word string, word_count bigint")
+    top = spark.read.parquet(newest).select("word", "word_count")
+    return top.orderBy(desc("word_count"), asc("word"))
 
 
-def read_top_words(spark: SparkSession, paths: StreamPaths, k: int = 20) -> DataFrame:
-    counts = _changes(spark, paths, "word string, word_count bigint", ["word"])
-    return top_k(counts, k, [desc("word_count"), asc("word")])
+def read_word_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every word's current count, from the changelog."""
+    return _changes(spark, paths, "word string, word_count bigint", ["word"])
 
 
 def stream_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return _run(spark, "stream_top_words",
-                lambda s, p, **kw: start_word_counts(s, table_stream(root, "review"), p, **kw),
-                lambda s, p: read_top_words(s, p, k))
+                lambda s, p, **kw: start_word_counts(s, table_stream(root, "review"), p, k=k, **kw),
+                read_top_words)
 
 
 def start_tip_counts(

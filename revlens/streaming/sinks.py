@@ -63,3 +63,57 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != EPOCH_COL]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH_COL)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _epoch_number(folder: str) -> int:
+    return int(folder.rstrip("/").rsplit("epoch=", 1)[1])
+
+
+def newest_committed_before(spark: SparkSession, folder: str, epoch_id: int | None = None) -> str | None:
+    """The committed attempt of the newest epoch below epoch_id (any epoch if None)."""
+    for epoch in reversed(files.subfolders(spark, folder)):
+        if epoch_id is not None and _epoch_number(epoch) >= epoch_id:
+            continue
+        attempts = files.complete_subfolders(spark, epoch)
+        if attempts:
+            return attempts[0]
+    return None
+
+
+class RunningTopK:
+    """foreachBatch target keeping the current top k of a running count.
+
+    Counts only grow, so the top k after a micro-batch lies within the top k
+    before it plus the keys this micro-batch updated: each epoch merges at most
+    k + (updated keys) rows, never the full table of counts. Updated counts are
+    also kept as a changelog (`changes`), and each epoch's top k under `top`.
+    """
+
+    def __init__(self, root: str, key: str, count: str, k: int):
+        self.root = root.rstrip("/")
+        self.key, self.count, self.k = key, count, k
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        from revlens.operators.ranking import asc, desc, top_k
+
+        spark = batch.sparkSession
+        attempt = uuid.uuid4().hex
+        epoch = F.lit(int(epoch_id)).cast("bigint")
+        batch = batch.select(self.key, self.count).persist()
+        try:
+            batch.withColumn(EPOCH_COL, epoch).write.mode("errorifexists").parquet(
+                f"{self.root}/changes/epoch={int(epoch_id):012d}/{attempt}"
+            )
+            fresh = batch.withColumn("_new", F.lit(1))
+            previous = newest_committed_before(spark, f"{self.root}/top", int(epoch_id))
+            if previous:
+                old = spark.read.parquet(previous).select(self.key, self.count).withColumn("_new", F.lit(0))
+                # A key updated in this batch carries its new count; drop its old top-k row.
+                old = old.join(batch.select(self.key), self.key, "left_anti")
+                fresh = fresh.unionByName(old)
+            top = top_k(fresh.drop("_new"), self.k, [desc(self.count), asc(self.key)])
+            top.withColumn(EPOCH_COL, epoch).write.mode("errorifexists").parquet(
+                f"{self.root}/top/epoch={int(epoch_id):012d}/{attempt}"
+            )
+        finally:
+            batch.unpersist()

@@ -13,6 +13,7 @@ from revlens.operators import quality as Q
 from revlens.operators import reviews as R
 from revlens.operators import text as X
 from revlens.plans.tables import Tables
+from revlens.sources.loaders import normalise_reviews
 from revlens.streaming import jobs
 from revlens.streaming.sinks import EpochSink, read_epochs
 from tests.compare import assert_same
@@ -109,3 +110,16 @@ def test_epoch_sink_replay_is_counted_once(spark, scratch):
     sink(rows.where("k = 'a'"), 1)
     got = read_epochs(spark, os.path.join(scratch, "out"), "k string, v bigint")
     assert sorted((r.k, r.v, r._epoch) for r in got.collect()) == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
+
+
+def test_running_top_k_is_exact_after_every_batch(spark, roots, scratch):
+    src = os.path.join(roots["odd"], "review.parquet")
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    paths = jobs.StreamPaths.under(os.path.join(scratch, "job"))
+    source = jobs.FileStream(folder, schemas.RAW_REVIEW, glob="*.parquet", max_files_per_trigger=1)
+    for arriving in (range(0, 1), range(1, 3), range(3, 6)):
+        _arrive(src, folder, "review", 6, arriving)
+        jobs.start_word_counts(spark, source, paths, k=5, available_now=True).awaitTermination()
+        seen = normalise_reviews(spark.read.schema(schemas.RAW_REVIEW).parquet(folder))
+        assert_same(jobs.read_top_words(spark, paths).collect(), X.top_words(seen, k=5).collect(), True)
