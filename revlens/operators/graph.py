@@ -8,6 +8,7 @@ executor only costs the current round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,11 +126,12 @@ def pagerank(
     stationary walk of an undirected graph, close to the answer) and runs until
     the largest relative change of a rank between two iterations is below tol.
 
-    The link table is the large side of every iteration and is never moved:
-    the rank table (one row per vertex, counted exactly before iterating) is
-    broadcast when there are at most broadcast_max_vertices vertices, and
-    joined by a shuffle otherwise.
+    The link table is the large side of every iteration and is never moved
+    after setup: the rank table (one row per vertex, counted exactly before
+    iterating) is broadcast when there are at most broadcast_max_vertices
+    vertices, and otherwise hash-partitioned to match the link table.
     """
+    spark = edges.sparkSession
     e = checkpoint(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
     )
@@ -141,14 +143,20 @@ def pagerank(
     n, total = stats["n"], stats["total"]
     if n == 0:
         return out_weight.select(F.col("s").alias("vertex"), F.lit(0.0).alias("rank"))
-    norm = checkpoint(links.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("ws")).alias("p")))
-    base = (1.0 - damping) / n
-
     small = n <= broadcast_max_vertices
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm = links.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("ws")).alias("p"))
+    norm = checkpoint(norm)
+    if not small:
+        # Hash-partition the link table by source once and keep it (a cached
+        # table keeps its partitioning; a lost block is rebuilt from the
+        # checkpoint); each iteration then only moves the rank table.
+        norm = norm.repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
+    base = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
         side = ranks.select(F.col("v").alias("s"), "rank")
-        flow = norm.join(F.broadcast(side) if small else side, "s")
+        flow = norm.join(F.broadcast(side) if small else side.repartition(parts, "s"), "s")
         return flow.groupBy(F.col("t").alias("v")).agg(
             (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")
         )
@@ -167,6 +175,8 @@ def pagerank(
         ranks = ranks.select("v", "rank")
         if change is None or change < tol:
             break
+    if not small:
+        norm.unpersist()
     return ranks.select(F.col("v").alias("vertex"), "rank")
 
 

@@ -210,3 +210,12 @@ def test_topic_clusters_describe_every_topic(spark, roots):
     assert all(r.word and 0 < r.weight <= 1 for r in topics)
     for t in range(8):
         assert [r.rank for r in topics if r.topic == t] == list(range(1, 11))
+
+
+def test_pagerank_shuffle_path_matches_broadcast_path(spark, roots):
+    edges = reports.word_graph(spark, roots["odd"])
+    a = {r.vertex: r.rank for r in G.pagerank(edges, broadcast_max_vertices=0).collect()}
+    b = {r.vertex: r.rank for r in G.pagerank(edges).collect()}
+    assert set(a) == set(b)
+    for v in b:
+        assert a[v] == pytest.approx(b[v], rel=1e-9)
