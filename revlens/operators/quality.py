@@ -41,8 +41,7 @@ def with_review_problems(reviews: DataFrame, business: DataFrame, users: DataFra
         ),
     )
     problems = F.filter(checks, lambda x: x.isNotNull())
-    cols = [c for c in reviews.columns]
-    return joined.select(*cols, problems.alias("problems"))
+    return joined.select(*reviews.columns, problems.alias("problems"))
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
