@@ -123,3 +123,23 @@ def test_running_top_k_is_exact_after_every_batch(spark, roots, scratch):
         jobs.start_word_counts(spark, source, paths, k=5, available_now=True).awaitTermination()
         seen = normalise_reviews(spark.read.schema(schemas.RAW_REVIEW).parquet(folder))
         assert_same(jobs.read_top_words(spark, paths).collect(), X.top_words(seen, k=5).collect(), True)
+
+
+def test_registered_stream_jobs_equal_batch_reports(spark, roots):
+    from revlens.plans import reports
+
+    root = roots["odd"]
+    assert_same(jobs.stream_reviews_per_year(spark, root).collect(),
+                reports.reviews_per_year(spark, root).collect(), True)
+    assert_same(jobs.stream_checkins_per_hour(spark, root).collect(),
+                reports.checkins_per_hour(spark, root).collect(), True)
+    assert_same(jobs.stream_top_words(spark, root).collect(), reports.top_words(spark, root).collect(), True)
+    assert_same(jobs.stream_review_quarantine(spark, root).collect(),
+                reports.review_quarantine(spark, root).collect(), False)
+    active = reports.business_activity(spark, root).where(F.col("checkin_count") > 0)
+    assert_same(jobs.stream_business_activity(spark, root).collect(),
+                active.select("business_id", "name", "city", "checkin_count").collect(), False)
+    tips = Tables(spark, root).tips().groupBy("business_id").count()
+    assert_same(jobs.stream_tip_counts(spark, root).collect(), tips.collect(), False)
+    landed = jobs.stream_review_ingest(spark, root)
+    assert landed.count() == reports.review_upsert(spark, root).count()
