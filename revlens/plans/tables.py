@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens import sources
+from revlens import schemas, sources
 
 
 class Tables:
@@ -19,9 +19,7 @@ class Tables:
         return sources.table_path(self.root, name, self.fmt)
 
     def raw(self, name: str) -> DataFrame:
-        from revlens.schemas import RAW_SCHEMAS
-
-        return sources.read_raw(self.spark, self.path(name), RAW_SCHEMAS[name], self.fmt)
+        return sources.read_raw(self.spark, self.path(name), schemas.RAW_SCHEMAS[name], self.fmt)
 
     def business(self) -> DataFrame:
         return sources.load_business(self.spark, self.path("business"), self.fmt)
@@ -53,3 +51,45 @@ class Tables:
             "checkin": self.checkins(),
             "tip": self.tips(),
         }
+
+
+class LandedTables(Tables):
+    """Typed tables landed by ingest_raw_tables under <root>/<dataset>.
+
+    Reports read the typed Parquet directly, so text dates, lists and packed
+    check-ins are parsed once at landing instead of in every report. The word
+    lists are read from <words_root> (a raw dataset root) when given.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, words_root: str | None = None):
+        super().__init__(spark, root)
+        self.words_root = words_root
+
+    def _landed(self, dataset: str, schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root.rstrip('/')}/{dataset}")
+
+    def business(self) -> DataFrame:
+        return self._landed("business", schemas.BUSINESS)
+
+    def reviews(self) -> DataFrame:
+        return self._landed("review", schemas.REVIEW)
+
+    def users(self) -> DataFrame:
+        return self._landed("user", schemas.USER)
+
+    def checkins(self) -> DataFrame:
+        return self._landed("checkin", schemas.CHECKIN)
+
+    def tips(self) -> DataFrame:
+        return self._landed("tip", schemas.TIP)
+
+    def lexicon(self) -> DataFrame:
+        return Tables(self.spark, self._words()).lexicon()
+
+    def stopwords(self) -> DataFrame:
+        return Tables(self.spark, self._words()).stopwords()
+
+    def _words(self) -> str:
+        if not self.words_root:
+            raise ValueError("no words_root given for the lexicon and stop-word tables")
+        return self.words_root

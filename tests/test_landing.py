@@ -94,3 +94,25 @@ def test_report_suite_runs_every_report(spark, roots):
     suite = reports.report_suite(spark, roots["sf0.001"])
     names = {r.report for r in suite.select("report").distinct().collect()}
     assert {"top_rated_businesses", "word_graph", "city_leaders_by_checkins", "term_weights"} <= names
+
+
+def test_reports_from_landed_tables_equal_reports_from_raw(spark, roots, scratch):
+    from revlens.operators import activity as A
+    from revlens.operators import text as X
+    from revlens.plans.tables import LandedTables
+    from tests.compare import assert_same
+
+    raw = Tables(spark, roots["odd"])
+    target = os.path.join(scratch, "landed")
+    landing.ingest_raw_tables(spark, raw.typed(), target)
+    landed = LandedTables(spark, target, words_root=roots["odd"])
+    assert_same(
+        A.city_leaderboards(A.business_activity(landed.business(), landed.checkins())).collect(),
+        A.city_leaderboards(A.business_activity(raw.business(), raw.checkins())).collect(), False,
+    )
+    assert_same(X.term_weights(landed.reviews(), landed.lexicon(), landed.stopwords()).collect(),
+                X.term_weights(raw.reviews(), raw.lexicon(), raw.stopwords()).collect(), True)
+    def types(df):
+        return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+    assert types(landed.users()) == types(raw.users())
