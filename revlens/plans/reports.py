@@ -17,6 +17,7 @@ from revlens.operators import quality as Q
 from revlens.operators import reviews as R
 from revlens.operators import text as X
 from revlens.operators import users as U
+from revlens.plans import suite
 from revlens.plans.tables import Tables
 from revlens.session import fresh_work_path
 from revlens.sources import catalog, landing
@@ -335,6 +336,4 @@ def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Every batch report of root in one job, as (report, record) rows."""
-    from revlens.plans.suite import report_suite as run
-
-    return run(spark, root)
+    return suite.report_suite(spark, root)
