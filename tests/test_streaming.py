@@ -143,3 +143,13 @@ def test_registered_stream_jobs_equal_batch_reports(spark, roots):
     assert_same(jobs.stream_tip_counts(spark, root).collect(), tips.collect(), False)
     landed = jobs.stream_review_ingest(spark, root)
     assert landed.count() == reports.review_upsert(spark, root).count()
+
+
+def test_streaming_command_line_runs_a_job_once(spark, roots, scratch):
+    from revlens.plans import reports
+    from revlens.streaming.__main__ import main
+
+    work = os.path.join(scratch, "work")
+    main(["checkins_per_hour", roots["odd"], work, "--glob", "checkin.parquet", "--once"])
+    got = jobs.read_checkins_per_hour(spark, jobs.StreamPaths.under(work))
+    assert_same(got.collect(), reports.checkins_per_hour(spark, roots["odd"]).collect(), True)
