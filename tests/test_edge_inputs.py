@@ -61,3 +61,20 @@ def test_leaderboards_keep_every_business_and_at_most_k_per_city(spark, roots):
 def test_word_graph_endpoints_ordered(spark, roots):
     edges = reports.word_graph(spark, roots["odd"])
     assert edges.where(F.col("src") > F.col("dst")).count() == 0
+
+
+@pytest.mark.parametrize("name", [
+    "reviews_per_year", "reviews_per_hour", "user_cohort_summary", "top_users_by_friends", "checkins_per_hour",
+    "category_ratings", "business_scorecard", "elite_members_per_year", "review_quarantine", "word_graph",
+])
+def test_same_results_with_ansi_off(spark, roots, name):
+    from tests.compare import assert_same
+
+    job = getattr(reports, name)
+    on = job(spark, roots["odd"]).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = job(spark, roots["odd"]).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert_same(off, on, False, name)
