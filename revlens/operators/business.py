@@ -158,8 +158,12 @@ def business_scorecard(
     )
 
 
-def approx_rating_quantiles_by_city(business: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles of stored ratings per exact city (rank error about n/accuracy)."""
+def approx_rating_quantiles_by_city(business: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate quartiles of stored ratings per exact city.
+
+    The sketch keeps the rank error near n / accuracy (0.001 n by default), a
+    tenth of the 0.01 n these reports allow, in memory bounded per city.
+    """
     q = F.percentile_approx("stars", [0.25, 0.5, 0.75], accuracy)
     return business.groupBy("city").agg(q.alias("q")).select(
         "city",
