@@ -87,6 +87,19 @@ def top_five_star_review_names(business: DataFrame, reviews: DataFrame, k: int =
     return top_k(names, k, [desc("five_star_count"), asc("name")])
 
 
+def open_share_by_state(business: DataFrame) -> DataFrame:
+    """Per exact state (null a group): businesses, open businesses and the open share."""
+    return (
+        business.groupBy("state")
+        .agg(count_rows("businesses"), F.count_if(F.col("is_open") == 1).alias("open_businesses"))
+        .select(
+            "state", "businesses", "open_businesses",
+            (F.col("open_businesses").cast("double") / F.col("businesses")).alias("open_share"),
+        )
+        .orderBy(F.col("state").asc_nulls_first())
+    )
+
+
 def top_categories(business: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent category entries (a category listed twice counts twice)."""
     entries = business.select(F.explode("categories").alias("category"))
@@ -210,6 +223,11 @@ FROM review r JOIN business b ON r.business_id = b.business_id
 WHERE r.stars = 5.0 GROUP BY b.name
 ORDER BY five_star_count DESC NULLS LAST, b.name ASC NULLS LAST LIMIT 20"""
 
+OPEN_SHARE_BY_STATE_SQL = """
+SELECT state, count(*) AS businesses, count(*) FILTER (WHERE is_open = 1) AS open_businesses,
+       CAST(count(*) FILTER (WHERE is_open = 1) AS DOUBLE) / count(*) AS open_share
+FROM business GROUP BY state ORDER BY state ASC NULLS FIRST"""
+
 TOP_CATEGORIES_SQL = f"""
 WITH {_BIZ}, e AS (SELECT unnest(categories) AS category FROM biz)
 SELECT category, count(*) AS business_count FROM e GROUP BY category

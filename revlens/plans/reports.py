@@ -108,6 +108,10 @@ def top_five_star_review_names(spark: SparkSession, root: str, k: int = 20) -> D
     return B.top_five_star_review_names(t.business(), t.reviews(), k)
 
 
+def open_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return B.open_share_by_state(Tables(spark, root).business())
+
+
 def top_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return B.top_categories(Tables(spark, root).business(), k)
 
