@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import checkpoint
+
 
 def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
     """One row per review_id with the given columns.
@@ -20,6 +22,47 @@ def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
     return reviews.select(*wanted).distinct()
 
 
+# Largest number of repeated review ids broadcast to split off the copies
+# (about 50 MB of ids); beyond it every row takes part in a shuffle.
+MAX_BROADCAST_REPEATED_IDS = 1_000_000
+
+
+def distinct_review_texts(
+    reviews: DataFrame,
+    *cols: str,
+    max_broadcast_ids: int = MAX_BROADCAST_REPEATED_IDS,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """One row per review_id with wide columns (texts), shuffling only repeated reviews.
+
+    Only the review_id column is shuffled to find ids delivered more than
+    once. When there are at most max_broadcast_ids of them (counted exactly),
+    that id set is broadcast: rows of single deliveries stay where they were
+    read, and only the copies are deduplicated by a shuffle. With more
+    repeated ids, or an input read as fewer partitions than min_partitions
+    (default: the cluster's cores; such an input is cheap to shuffle and the
+    shuffle spreads the work), all rows are deduplicated as in
+    distinct_reviews.
+    """
+    wanted = ["review_id", *[c for c in cols if c != "review_id"]]
+    rows = reviews.select(*wanted)
+    floor = reviews.sparkSession.sparkContext.defaultParallelism if min_partitions is None else min_partitions
+    if rows.rdd.getNumPartitions() < floor:
+        return rows.distinct()
+    repeated = checkpoint(
+        reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("review_id")
+    )
+    found = repeated.count()
+    if found == 0:
+        return rows
+    if found > max_broadcast_ids:
+        return rows.distinct()
+    flagged = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), "review_id", "left")
+    once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
+    copies = flagged.where(F.col("_repeated")).drop("_repeated").distinct()
+    return once.unionByName(copies)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin rows over all cores when a scan yields fewer partitions than cores.
 

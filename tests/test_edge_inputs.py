@@ -78,3 +78,30 @@ def test_same_results_with_ansi_off(spark, roots, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert_same(off, on, False, name)
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_text_dedup_paths_agree(spark, roots, limit):
+    from revlens.operators.common import distinct_review_texts, distinct_reviews
+    from tests.compare import assert_same
+
+    reviews = loaders.load_reviews(spark, f"{roots['odd']}/review.parquet").repartition(5)
+    split = distinct_review_texts(reviews, "business_id", "text", max_broadcast_ids=limit, min_partitions=0)
+    plain = distinct_reviews(reviews, "business_id", "text")
+    got = split.collect()
+    assert len(got) == reviews.select("review_id").distinct().count()
+    assert_same(got, plain.collect(), False)
+
+
+def test_text_dedup_keeps_single_deliveries_in_place(spark, roots):
+    import contextlib
+    import io
+
+    from revlens.operators.common import distinct_review_texts
+
+    reviews = loaders.load_reviews(spark, f"{roots['odd']}/review.parquet").repartition(5)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        distinct_review_texts(reviews, "text", min_partitions=0).explain()
+    text = out.getvalue()
+    assert "BroadcastHashJoin" in text and "Union" in text
