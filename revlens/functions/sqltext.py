@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the parsing rules of revlens.functions.
 
-They build the reference SQL kept beside each report, which tests run in
+They build the oracle SQL kept beside each report, which tests run in
 DuckDB over the raw tables to check the Spark results independently.
 """
 

@@ -186,7 +186,7 @@ def approx_rating_quantiles_by_city(business: DataFrame, accuracy: int = 1000) -
     )
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----------------
+# ---- oracle SQL (DuckDB over the raw tables), used by the tests ----------------
 
 
 TOP_RATED_BUSINESSES_SQL = """

@@ -198,7 +198,7 @@ def friend_graph_components(users: DataFrame, edges: DataFrame | None = None) ->
     return cc.select("user_id", "component")
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----------------
+# ---- oracle SQL (DuckDB over the raw tables), used by the tests ----------------
 
 FRIEND_EDGES_SQL = f"""
 WITH {_USERS},

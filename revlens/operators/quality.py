@@ -59,7 +59,7 @@ def review_quarantine(reviews: DataFrame, business: DataFrame, users: DataFrame)
     return quarantine_rows(with_review_problems(reviews, business, users))
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----------------
+# ---- oracle SQL (DuckDB over the raw tables), used by the tests ----------------
 
 REVIEW_QUARANTINE_SQL = f"""
 WITH {_REV},
