@@ -75,7 +75,6 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 def _start_changelog(
-    name: str,
     updates: DataFrame,
     paths: StreamPaths,
     available_now: bool,
@@ -83,8 +82,7 @@ def _start_changelog(
 ) -> StreamingQuery:
     sink = EpochSink(paths.output, {"changes": lambda b: b})
     writer = (
-        updates.writeStream.queryName(name)
-        .outputMode("update")
+        updates.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(sink)
     )
@@ -117,7 +115,7 @@ def start_review_ingest(
     """
     typed = loaders.normalise_reviews(source.read(spark)).dropDuplicates(["review_id"])
     writer = (
-        typed.writeStream.queryName("review_ingest").outputMode("append").format("parquet")
+        typed.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", paths.checkpoint).option("path", paths.output)
     )
     return _trigger(writer, available_now, processing_time).start()
@@ -143,7 +141,7 @@ def start_reviews_per_year(
     """Running review rows per calendar year (late rows count in their own year)."""
     typed = loaders.normalise_reviews(source.read(spark))
     counts = typed.groupBy(F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("review_count"))
-    return _start_changelog("reviews_per_year", counts, paths, available_now, processing_time)
+    return _start_changelog(counts, paths, available_now, processing_time)
 
 
 def read_reviews_per_year(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -172,7 +170,7 @@ def start_business_daily_reviews(
     counts = once.groupBy("business_id", F.window("date", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("review_count")
     ).select("business_id", F.to_date(F.col("w.start")).alias("day"), "review_count")
-    return _start_changelog("business_daily_reviews", counts, paths, available_now, processing_time)
+    return _start_changelog(counts, paths, available_now, processing_time)
 
 
 def read_business_daily_reviews(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -192,7 +190,7 @@ def start_checkins_per_hour(
     """Running visits per hour of day (packed rows unfold into one row per visit)."""
     visits = loaders.normalise_checkins(source.read(spark))
     counts = visits.groupBy(F.hour("date").alias("hour")).agg(F.count(F.lit(1)).alias("checkin_count"))
-    return _start_changelog("checkins_per_hour", counts, paths, available_now, processing_time)
+    return _start_changelog(counts, paths, available_now, processing_time)
 
 
 def read_checkins_per_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -215,7 +213,7 @@ def start_business_activity(
     visits = loaders.normalise_checkins(source.read(spark))
     known = visits.join(business.select("business_id", "name", "city"), "business_id")
     counts = known.groupBy("business_id", "name", "city").agg(F.count(F.lit(1)).alias("checkin_count"))
-    return _start_changelog("business_activity", counts, paths, available_now, processing_time)
+    return _start_changelog(counts, paths, available_now, processing_time)
 
 
 def read_business_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -240,7 +238,7 @@ def start_word_counts(
     words = loaders.normalise_reviews(source.read(spark)).select(F.explode(plain_words("text")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
     writer = (
-        counts.writeStream.queryName("word_counts").outputMode("update")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(RunningTopK(paths.output, "word", "word_count", k))
     )
@@ -274,7 +272,7 @@ def start_tip_counts(
     """Running tip rows per business id (known or not)."""
     tips = loaders.normalise_tips(source.read(spark))
     counts = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("tip_count"))
-    return _start_changelog("tip_counts", counts, paths, available_now, processing_time)
+    return _start_changelog(counts, paths, available_now, processing_time)
 
 
 def read_tip_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -305,7 +303,7 @@ def start_review_quarantine(
     checked = quality.with_review_problems(typed, business, users)
     sink = EpochSink(paths.output, {"quarantine": quality.quarantine_rows, "clean": quality.clean_rows})
     writer = (
-        checked.writeStream.queryName("review_quarantine").outputMode("append")
+        checked.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint).foreachBatch(sink)
     )
     return _trigger(writer, available_now, processing_time).start()
