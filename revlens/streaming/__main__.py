@@ -2,12 +2,14 @@
 
     python -m revlens.streaming JOB SOURCE_FOLDER WORK_FOLDER [--every "1 minute"]
         [--glob "*.parquet"] [--fmt parquet] [--tables RAW_ROOT] [--once]
+    python -m revlens.streaming compact JOB WORK_FOLDER
 
 JOB is one of the names printed by `list`. The job keeps its checkpoint and
 output under WORK_FOLDER; stopping and starting it again resumes without
 losing or double-counting rows. Jobs that join fixed tables (business
 activity, review quarantine) read them from --tables. With --once the job
-processes what has arrived and stops.
+processes what has arrived and stops. `compact` snapshots the running counts
+of a job (it may keep running) so that reading them skips old micro-batches.
 """
 
 from __future__ import annotations
@@ -56,6 +58,13 @@ def main(argv=None) -> None:
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
         return
+    if args.job == "compact":
+        name, work = args.source, args.work
+        if name not in jobs.CHANGELOGS or not work:
+            parser.error(f"compact takes a job with running counts: {', '.join(sorted(jobs.CHANGELOGS))}")
+        spark = build_session(args.master)
+        print(jobs.compact(spark, name, jobs.StreamPaths.under(work)))
+        return
     if args.job not in JOBS or not args.source or not args.work:
         parser.error(f"choose a job from: {', '.join(sorted(JOBS))}, and give SOURCE and WORK folders")
     table, needs_tables = JOBS[args.job]

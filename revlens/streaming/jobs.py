@@ -26,7 +26,14 @@ from revlens.operators.ranking import asc, desc
 from revlens.plans.tables import Tables
 from revlens.session import fresh_work_path
 from revlens.sources import loaders
-from revlens.streaming.sinks import EpochSink, RunningTopK, latest_per_key, newest_committed_before, read_epochs
+from revlens.streaming.sinks import (
+    EpochSink,
+    RunningTopK,
+    compact_changelog,
+    newest_committed_before,
+    read_changelog,
+    read_epochs,
+)
 
 
 @dataclass(frozen=True)
@@ -89,8 +96,28 @@ def _start_changelog(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def _changes(spark: SparkSession, paths: StreamPaths, schema: str, keys: list[str]) -> DataFrame:
-    return latest_per_key(read_epochs(spark, f"{paths.output}/changes", schema), keys)
+# Running-count jobs: their changelog row schema and key columns.
+CHANGELOGS = {
+    "reviews_per_year": ("year int, review_count bigint", ["year"]),
+    "business_daily_reviews": ("business_id string, day date, review_count bigint", ["business_id", "day"]),
+    "checkins_per_hour": ("hour int, checkin_count bigint", ["hour"]),
+    "business_activity": (
+        "business_id string, name string, city string, checkin_count bigint", ["business_id"]
+    ),
+    "word_counts": ("word string, word_count bigint", ["word"]),
+    "tip_counts": ("business_id string, tip_count bigint", ["business_id"]),
+}
+
+
+def _changes(spark: SparkSession, paths: StreamPaths, job: str) -> DataFrame:
+    schema, keys = CHANGELOGS[job]
+    return read_changelog(spark, f"{paths.output}/changes", schema, keys)
+
+
+def compact(spark: SparkSession, job: str, paths: StreamPaths) -> int | None:
+    """Snapshot the running counts of a job so later reads skip its old micro-batches."""
+    schema, keys = CHANGELOGS[job]
+    return compact_changelog(spark, f"{paths.output}/changes", schema, keys)
 
 
 def _run(spark: SparkSession, name: str, start, read, **kwargs) -> DataFrame:
@@ -145,7 +172,7 @@ def start_reviews_per_year(
 
 
 def read_reviews_per_year(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _changes(spark, paths, "year int, review_count bigint", ["year"]).orderBy(
+    return _changes(spark, paths, "reviews_per_year").orderBy(
         F.col("year").asc_nulls_first()
     )
 
@@ -174,7 +201,7 @@ def start_business_daily_reviews(
 
 
 def read_business_daily_reviews(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _changes(spark, paths, "business_id string, day date, review_count bigint", ["business_id", "day"])
+    return _changes(spark, paths, "business_daily_reviews")
 
 
 def stream_business_daily_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +221,7 @@ def start_checkins_per_hour(
 
 
 def read_checkins_per_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _changes(spark, paths, "hour int, checkin_count bigint", ["hour"]).orderBy(
+    return _changes(spark, paths, "checkins_per_hour").orderBy(
         F.col("hour").asc_nulls_first()
     )
 
@@ -217,9 +244,7 @@ def start_business_activity(
 
 
 def read_business_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _changes(
-        spark, paths, "business_id string, name string, city string, checkin_count bigint", ["business_id"]
-    )
+    return _changes(spark, paths, "business_activity")
 
 
 def stream_business_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +281,7 @@ def read_top_words(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def read_word_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every word's current count, from the changelog."""
-    return _changes(spark, paths, "word string, word_count bigint", ["word"])
+    return _changes(spark, paths, "word_counts")
 
 
 def stream_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -276,7 +301,7 @@ def start_tip_counts(
 
 
 def read_tip_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _changes(spark, paths, "business_id string, tip_count bigint", ["business_id"])
+    return _changes(spark, paths, "tip_counts")
 
 
 def stream_tip_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,50 @@ class RunningTopK:
             )
         finally:
             batch.unpersist()
+
+
+def _snapshots(folder: str) -> str:
+    return f"{folder.rstrip('/')}_snapshots"
+
+
+def _current_changes(spark: SparkSession, folder: str, schema: str) -> tuple[DataFrame, int | None]:
+    """Rows of the newest committed snapshot plus every committed epoch after it."""
+    snapshot = newest_committed_before(spark, _snapshots(folder))
+    start = _epoch_number(snapshot.rsplit("/", 1)[0]) if snapshot else -1
+    chosen = [snapshot] if snapshot else []
+    newest = start if snapshot else None
+    for epoch in files.subfolders(spark, folder):
+        number = _epoch_number(epoch)
+        if number <= start:
+            continue
+        attempts = files.complete_subfolders(spark, epoch)
+        if attempts:
+            chosen.append(attempts[0])
+            newest = number
+    full = f"{schema}, {EPOCH_COL} bigint"
+    if not chosen:
+        return spark.createDataFrame([], full), None
+    return spark.read.schema(full).parquet(*chosen), newest
+
+
+def read_changelog(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest row per key of a changelog written by EpochSink or RunningTopK."""
+    changes, _ = _current_changes(spark, folder, schema)
+    return latest_per_key(changes, keys)
+
+
+def compact_changelog(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> int | None:
+    """Fold the committed epochs of a changelog into a snapshot; returns its epoch.
+
+    The snapshot holds the newest row per key as of the newest committed
+    epoch N. Readers then combine it with epochs after N only, so reading
+    stays proportional to the keys plus recent changes however long the
+    stream has run. Safe while the stream runs: epochs committed later are
+    newer than N. Old epoch folders are left in place.
+    """
+    changes, newest = _current_changes(spark, folder, schema)
+    if newest is None:
+        return None
+    latest = latest_per_key(changes, keys).withColumn(EPOCH_COL, F.lit(newest).cast("bigint"))
+    latest.write.mode("errorifexists").parquet(f"{_snapshots(folder)}/epoch={newest:012d}/{uuid.uuid4().hex}")
+    return newest

@@ -153,3 +153,30 @@ def test_streaming_command_line_runs_a_job_once(spark, roots, scratch):
     main(["checkins_per_hour", roots["odd"], work, "--glob", "checkin.parquet", "--once"])
     got = jobs.read_checkins_per_hour(spark, jobs.StreamPaths.under(work))
     assert_same(got.collect(), reports.checkins_per_hour(spark, roots["odd"]).collect(), True)
+
+
+def test_compaction_keeps_results(spark, roots, scratch, odd):
+    src = os.path.join(roots["odd"], "tip.parquet")
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    paths = jobs.StreamPaths.under(os.path.join(scratch, "job"))
+    source = jobs.FileStream(folder, schemas.RAW_TIP, glob="*.parquet", max_files_per_trigger=1)
+    for arriving in (range(0, 2), range(2, 4)):
+        _arrive(src, folder, "tip", 6, arriving)
+        jobs.start_tip_counts(spark, source, paths, available_now=True).awaitTermination()
+        first = jobs.compact(spark, "tip_counts", paths)
+        assert jobs.compact(spark, "tip_counts", paths) == first  # compacting again changes nothing
+    # More micro-batches after the last snapshot: read = snapshot + newer epochs.
+    _arrive(src, folder, "tip", 6, range(4, 6))
+    jobs.start_tip_counts(spark, source, paths, available_now=True).awaitTermination()
+    want = odd.tips().groupBy("business_id").count()
+    assert_same(jobs.read_tip_counts(spark, paths).collect(), want.collect(), False)
+
+
+def test_streaming_command_line_compacts(spark, roots, scratch):
+    from revlens.streaming.__main__ import main
+
+    work = os.path.join(scratch, "work")
+    main(["tip_counts", roots["odd"], work, "--glob", "tip.parquet", "--once"])
+    main(["compact", "tip_counts", work])
+    assert jobs.read_tip_counts(spark, jobs.StreamPaths.under(work)).count() > 0
