@@ -116,3 +116,22 @@ def test_reports_from_landed_tables_equal_reports_from_raw(spark, roots, scratch
         return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
     assert types(landed.users()) == types(raw.users())
+
+
+def test_reviews_bucketed_by_id_dedup_without_a_shuffle(spark, roots, scratch):
+    import contextlib
+    import io
+
+    from revlens.operators.common import distinct_reviews
+    from revlens.operators import text as X
+    from tests.compare import assert_same
+
+    raw = Tables(spark, roots["odd"])
+    table = f"reviews_by_id_{os.path.basename(scratch).replace('-', '_')}"
+    landed = landing.land_reviews_by_id(spark, raw.reviews(), table, os.path.join(scratch, "by_id"), 4)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        distinct_reviews(landed, "text").explain()
+    assert "Exchange" not in out.getvalue()
+    assert_same(X.word_graph(landed).collect(), X.word_graph(raw.reviews()).collect(), False)
+    assert landed.count() == raw.reviews().count()
