@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import activity as A
 from revlens.operators import business as B
+from revlens.operators import graph as G
 from revlens.operators import reviews as R
 from revlens.operators import text as X
 from revlens.operators import users as U
@@ -22,9 +23,14 @@ from revlens.plans.tables import Tables
 
 
 def suite_reports(t: Tables) -> dict[str, DataFrame]:
-    """The reports of the batch, by name, with their default parameters."""
+    """The single-pass reports of the batch, by name, with their default parameters.
+
+    Iterative graph jobs and model fits run their own jobs and are left out;
+    so are the per-token tables, which are inputs to reports, not reports.
+    """
     business, reviews, users, checkins, tips = t.business(), t.reviews(), t.users(), t.checkins(), t.tips()
     activity = A.business_activity(business, checkins)
+    word_graph = X.word_graph(reviews)
     return {
         "top_rated_businesses": B.top_rated_businesses(business),
         "most_reviewed_businesses": B.most_reviewed_businesses(business),
@@ -56,7 +62,26 @@ def suite_reports(t: Tables) -> dict[str, DataFrame]:
         "city_leaders_by_checkins": A.city_leaders_by_checkins(activity),
         "top_words": X.top_words(reviews),
         "term_weights": X.term_weights(reviews, t.lexicon(), t.stopwords()),
-        "word_graph": X.word_graph(reviews),
+        "word_graph": word_graph,
+        "word_graph_degrees": X.word_graph_degrees(word_graph),
+        "top_words_by_category": X.top_words_by_category(reviews, business, t.stopwords()),
+        "top_five_star_review_names": B.top_five_star_review_names(business, reviews),
+        "open_share_by_state": B.open_share_by_state(business),
+        "category_city_counts": B.category_city_counts(business),
+        "category_reviews_per_year": B.category_reviews_per_year(reviews, business),
+        "business_scorecard": B.business_scorecard(business, reviews, tips, checkins),
+        "approx_rating_quantiles_by_city": B.approx_rating_quantiles_by_city(business),
+        "review_positive_vote_counts": R.review_positive_vote_counts(reviews),
+        "business_review_trend": R.business_review_trend(reviews),
+        "yearly_top_reviewers": R.yearly_top_reviewers(reviews),
+        "approx_distinct_reviewers_per_business": R.approx_distinct_reviewers_per_business(reviews),
+        "approx_review_length_quantiles": R.approx_review_length_quantiles(reviews),
+        "user_cohort_summary": U.user_cohort_summary(users),
+        "elite_members_per_year": U.elite_members_per_year(users),
+        "friend_edges": G.friend_edges(users),
+        "checkins_by_weekday_hour": A.checkins_by_weekday_hour(checkins),
+        "tips_per_year": A.tips_per_year(tips),
+        "city_leaderboards": A.city_leaderboards(activity),
     }
 
 
