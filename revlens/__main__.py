@@ -37,7 +37,9 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     found = available()
     if args.query == "list":
-        print("\n".join(sorted(found)))
+        for name in sorted(found):
+            summary = (found[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:40s} {summary}")
         return
     if args.query not in found or not args.root:
         parser.error(f"unknown job or missing root; choose from: {', '.join(sorted(found))}")

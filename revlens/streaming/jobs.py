@@ -153,6 +153,7 @@ def read_review_ingest(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_review_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land every review of root once, typed, through the streaming ingest; returns the landed table."""
     return _run(spark, "stream_review_ingest",
                 lambda s, p, **kw: start_review_ingest(s, table_stream(root, "review"), p, **kw),
                 read_review_ingest)
@@ -178,6 +179,7 @@ def read_reviews_per_year(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_reviews_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Running review rows per calendar year over root's review table read as a stream."""
     return _run(spark, "stream_reviews_per_year",
                 lambda s, p, **kw: start_reviews_per_year(s, table_stream(root, "review"), p, **kw),
                 read_reviews_per_year)
@@ -205,6 +207,7 @@ def read_business_daily_reviews(spark: SparkSession, paths: StreamPaths) -> Data
 
 
 def stream_business_daily_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reviews per business and day over root's review table read as a stream."""
     return _run(spark, "stream_business_daily_reviews",
                 lambda s, p, **kw: start_business_daily_reviews(s, table_stream(root, "review"), p, **kw),
                 read_business_daily_reviews)
@@ -227,6 +230,7 @@ def read_checkins_per_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 
 def stream_checkins_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Running visits per hour of day over root's check-in table read as a stream."""
     return _run(spark, "stream_checkins_per_hour",
                 lambda s, p, **kw: start_checkins_per_hour(s, table_stream(root, "checkin"), p, **kw),
                 read_checkins_per_hour)
@@ -248,6 +252,7 @@ def read_business_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 
 def stream_business_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Running visits of known businesses over root's check-in table read as a stream."""
     business = Tables(spark, root).business()
     return _run(spark, "stream_business_activity",
                 lambda s, p, **kw: start_business_activity(s, table_stream(root, "checkin"), business, p, **kw),
@@ -285,6 +290,7 @@ def read_word_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Running top k plain words over root's review table read as a stream."""
     return _run(spark, "stream_top_words",
                 lambda s, p, **kw: start_word_counts(s, table_stream(root, "review"), p, k=k, **kw),
                 read_top_words)
@@ -305,6 +311,7 @@ def read_tip_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_tip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running tip rows per business over root's tip table read as a stream."""
     return _run(spark, "stream_tip_counts",
                 lambda s, p, **kw: start_tip_counts(s, table_stream(root, "tip"), p, **kw),
                 read_tip_counts)
@@ -343,6 +350,7 @@ def read_clean_reviews(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_review_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Failing reviews with reasons over root's review table read as a stream."""
     t = Tables(spark, root)
     return _run(spark, "stream_review_quarantine",
                 lambda s, p, **kw: start_review_quarantine(
