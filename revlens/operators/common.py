@@ -77,6 +77,37 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Largest lookup table (rows, counted exactly) joined by broadcast in lookup_join.
+MAX_BROADCAST_LOOKUP_ROWS = 5_000_000
+
+# Number of salts spreading each key of a shuffled lookup join.
+LOOKUP_SALTS = 32
+
+
+def lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: str,
+    max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
+    salts: int = LOOKUP_SALTS,
+) -> DataFrame:
+    """Left join of a large table to a lookup table with one row per key, safe under key skew.
+
+    The lookup rows are counted; up to max_broadcast_rows the lookup is
+    broadcast and the large table is not moved at all. Beyond that the join is
+    salted: every lookup row is repeated for each of `salts` salts and each
+    large row takes the salt hash(salt_by) mod salts, so a key holding a third
+    of the large table is spread over `salts` tasks instead of one.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(lookup), key, "left")
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
+    salted_lookup = lookup.withColumn("_salt", F.explode(every_salt))
+    return salted_big.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
+
+
 def business_categories(business: DataFrame, *cols: str) -> DataFrame:
     """One row per (business, distinct category) with the requested business columns."""
     return business.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import REVIEWS as _REV
+from revlens.operators.common import lookup_join
 
 # Reasons a review row is set aside, in the order they are checked.
 REASONS = ("bad_date", "bad_stars", "unknown_business", "unknown_user", "negative_votes")
@@ -24,13 +25,19 @@ def _known(ids: DataFrame, key: str, flag: str) -> DataFrame:
 def with_review_problems(reviews: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Typed reviews plus `problems`, the array of failed checks (empty when clean).
 
-    Id lookups are left joins against the distinct ids of business and users;
-    Spark broadcasts an id side whose measured size is under the broadcast
-    threshold and otherwise runs a shuffle join with adaptive skew splitting.
+    Id lookups are left joins against the distinct ids of business and users.
+    A busy business or user can hold a large share of all reviews, so an id
+    table is broadcast when its exact row count is bounded and otherwise
+    joined with salted keys (lookup_join).
     """
     known_b = _known(business, "business_id", "_known_business")
     known_u = _known(users, "user_id", "_known_user")
-    joined = reviews.join(known_b, "business_id", "left").join(known_u, "user_id", "left")
+    if reviews.isStreaming:
+        # Each micro-batch meets the fixed id tables in a stream-static join.
+        joined = reviews.join(known_b, "business_id", "left").join(known_u, "user_id", "left")
+    else:
+        by_business = lookup_join(reviews, known_b, "business_id", salt_by="review_id")
+        joined = lookup_join(by_business, known_u, "user_id", salt_by="review_id")
     checks = F.array(
         F.when(F.col("date").isNull(), F.lit("bad_date")),
         F.when(F.col("stars").isNull() | ~F.col("stars").isin(*VALID_STARS), F.lit("bad_stars")),
