@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import USERS as _USERS
+from revlens.operators.common import lookup_join
 from revlens.session import checkpoint
 
 
@@ -46,6 +47,7 @@ def connected_components(
     dst: str = "dst",
     vertex: str = "vertex",
     max_rounds: int = 200,
+    broadcast_max_vertices: int = 5_000_000,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
@@ -53,9 +55,10 @@ def connected_components(
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which keep the
     components unchanged and end, in a logarithmic number of rounds, with a
     forest of stars whose centres are the component minima. Every step is a
-    group-by or a join keyed by vertex, so a vertex of very high degree is
-    spread by partial aggregation and adaptive skew handling rather than held
-    by one task.
+    group-by (partial aggregation absorbs a vertex of very high degree) or a
+    join whose large side is keyed by vertex; that join broadcasts the
+    per-vertex minima under an exact count and salts the keys beyond it, so a
+    hub is never held by one task.
 
     vertices (one column named `vertex`) adds isolated vertices; endpoints of
     edges, self-loops included, are always vertices. Returns (vertex, component).
@@ -73,8 +76,10 @@ def connected_components(
         # Large star: link every larger neighbour of u to the smallest of u's closed neighbourhood.
         low = both.groupBy("u").agg(F.min("v").alias("mn"))
         large = (
-            both.where(F.col("v") > F.col("u"))
-            .join(low, "u")
+            lookup_join(
+                both.where(F.col("v") > F.col("u")), low, "u", salt_by="v",
+                max_broadcast_rows=broadcast_max_vertices,
+            )
             .select(F.least("u", "mn").alias("a"), F.col("v").alias("b"))
             .distinct()
         )
@@ -89,7 +94,9 @@ def connected_components(
         )
         cur = checkpoint(small)
         # Done when the edges form stars: no centre is also a leaf, no leaf has two centres.
-        centre_is_leaf = cur.select("a").join(cur.select(F.col("b").alias("a")), "a", "left_semi")
+        centre_is_leaf = cur.select("a").distinct().join(
+            cur.select(F.col("b").alias("a")).distinct(), "a", "left_semi"
+        )
         many_centres = cur.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         if centre_is_leaf.select("a").union(many_centres.select("b")).limit(1).count() == 0:
             break
