@@ -217,8 +217,10 @@ def test_pagerank_shuffle_path_matches_broadcast_path(spark, roots):
     a = {r.vertex: r.rank for r in G.pagerank(edges, broadcast_max_vertices=0).collect()}
     b = {r.vertex: r.rank for r in G.pagerank(edges).collect()}
     assert set(a) == set(b)
+    # Both paths stop once no rank moves by more than 1e-6 relative; they may stop
+    # after different iteration counts.
     for v in b:
-        assert a[v] == pytest.approx(b[v], rel=1e-9)
+        assert a[v] == pytest.approx(b[v], rel=1e-5)
 
 
 def test_connected_components_with_salted_rounds(spark):
