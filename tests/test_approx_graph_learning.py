@@ -217,6 +217,9 @@ def test_pagerank_shuffle_path_matches_broadcast_path(spark, roots):
     a = {r.vertex: r.rank for r in G.pagerank(edges, broadcast_max_vertices=0).collect()}
     b = {r.vertex: r.rank for r in G.pagerank(edges).collect()}
     assert set(a) == set(b)
+    exact = _power_iteration([(r.src, r.dst, r.weight) for r in edges.collect()])
+    for v, r in exact.items():
+        assert a[v] == pytest.approx(r, rel=1e-4)
     # Both paths stop once no rank moves by more than 1e-6 relative; they may stop
     # after different iteration counts.
     for v in b:
