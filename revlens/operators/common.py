@@ -91,6 +91,7 @@ def lookup_join(
     salt_by: str,
     max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
     salts: int = LOOKUP_SALTS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left join of a large table to a lookup table with one row per key, safe under key skew.
 
@@ -98,9 +99,12 @@ def lookup_join(
     broadcast and the large table is not moved at all. Beyond that the join is
     salted: every lookup row is repeated for each of `salts` salts and each
     large row takes the salt hash(salt_by) mod salts, so a key holding a third
-    of the large table is spread over `salts` tasks instead of one.
+    of the large table is spread over `salts` tasks instead of one. A caller
+    that already knows a bound on the lookup size passes broadcast instead.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if broadcast is None:
+        broadcast = lookup.count() <= max_broadcast_rows
+    if broadcast:
         return big.join(F.broadcast(lookup), key, "left")
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))

@@ -69,6 +69,9 @@ def connected_components(
         )
     )
     cur = checkpoint(_undirected(pairs))
+    # Rounds never add vertices, so one count bounds every per-vertex table.
+    vertex_count = cur.select(F.col("a").alias("x")).union(cur.select(F.col("b").alias("x"))).distinct().count()
+    small = vertex_count <= broadcast_max_vertices
     for _ in range(max_rounds):
         both = cur.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             cur.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -76,10 +79,7 @@ def connected_components(
         # Large star: link every larger neighbour of u to the smallest of u's closed neighbourhood.
         low = both.groupBy("u").agg(F.min("v").alias("mn"))
         large = (
-            lookup_join(
-                both.where(F.col("v") > F.col("u")), low, "u", salt_by="v",
-                max_broadcast_rows=broadcast_max_vertices,
-            )
+            lookup_join(both.where(F.col("v") > F.col("u")), low, "u", salt_by="v", broadcast=small)
             .select(F.least("u", "mn").alias("a"), F.col("v").alias("b"))
             .distinct()
         )
