@@ -27,7 +27,10 @@ def test_reports_on_empty_tables(spark):
     assert U.user_cohort_summary(users).count() == 0
     assert A.city_leaderboards(A.business_activity(business, checkins)).count() == 0
     assert X.top_words(reviews).count() == 0
+    assert X.approx_top_words(reviews).count() == 0
     assert X.word_graph(reviews).count() == 0
+    assert X.token_table(reviews).count() == 0
+    assert R.approx_review_length_quantiles(reviews).count() == 0
 
 
 def test_truncated_json_line_is_a_null_row_or_an_error(spark, scratch):
