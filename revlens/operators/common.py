@@ -92,8 +92,9 @@ def lookup_join(
     max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
     salts: int = LOOKUP_SALTS,
     broadcast: bool | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left join of a large table to a lookup table with one row per key, safe under key skew.
+    """Left (or inner) join of a large table to a lookup table with one row per key, safe under key skew.
 
     The lookup rows are counted; up to max_broadcast_rows the lookup is
     broadcast and the large table is not moved at all. Beyond that the join is
@@ -101,15 +102,17 @@ def lookup_join(
     large row takes the salt hash(salt_by) mod salts, so a key holding a third
     of the large table is spread over `salts` tasks instead of one. A caller
     that already knows a bound on the lookup size passes broadcast instead.
+    The large table may be a stream (a stream-static join); only the lookup
+    table is counted.
     """
     if broadcast is None:
         broadcast = lookup.count() <= max_broadcast_rows
     if broadcast:
-        return big.join(F.broadcast(lookup), key, "left")
+        return big.join(F.broadcast(lookup), key, how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
     salted_lookup = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted_big.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
+    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 
 
 def business_categories(business: DataFrame, *cols: str) -> DataFrame:

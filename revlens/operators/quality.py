@@ -28,16 +28,13 @@ def with_review_problems(reviews: DataFrame, business: DataFrame, users: DataFra
     Id lookups are left joins against the distinct ids of business and users.
     A busy business or user can hold a large share of all reviews, so an id
     table is broadcast when its exact row count is bounded and otherwise
-    joined with salted keys (lookup_join).
+    joined with salted keys (lookup_join). reviews may be a stream; the id
+    tables are then fixed tables met by every micro-batch.
     """
     known_b = _known(business, "business_id", "_known_business")
     known_u = _known(users, "user_id", "_known_user")
-    if reviews.isStreaming:
-        # Each micro-batch meets the fixed id tables in a stream-static join.
-        joined = reviews.join(known_b, "business_id", "left").join(known_u, "user_id", "left")
-    else:
-        by_business = lookup_join(reviews, known_b, "business_id", salt_by="review_id")
-        joined = lookup_join(by_business, known_u, "user_id", salt_by="review_id")
+    by_business = lookup_join(reviews, known_b, "business_id", salt_by="review_id")
+    joined = lookup_join(by_business, known_u, "user_id", salt_by="review_id")
     checks = F.array(
         F.when(F.col("date").isNull(), F.lit("bad_date")),
         F.when(F.col("stars").isNull() | ~F.col("stars").isin(*VALID_STARS), F.lit("bad_stars")),

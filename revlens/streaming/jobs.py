@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens import schemas
 from revlens.functions.text import plain_words
 from revlens.operators import quality
+from revlens.operators.common import lookup_join
 from revlens.operators.ranking import asc, desc
 from revlens.plans.tables import Tables
 from revlens.session import fresh_work_path
@@ -242,7 +243,11 @@ def start_business_activity(
 ) -> StreamingQuery:
     """Running visits of known businesses: each arriving visit joins the fixed business table."""
     visits = loaders.normalise_checkins(source.read(spark))
-    known = visits.join(business.select("business_id", "name", "city"), "business_id")
+    # The busiest business carries a large share of visits: broadcast the
+    # business table under an exact count, salt the join by visit time beyond.
+    known = lookup_join(
+        visits, business.select("business_id", "name", "city"), "business_id", salt_by="date", how="inner"
+    )
     counts = known.groupBy("business_id", "name", "city").agg(F.count(F.lit(1)).alias("checkin_count"))
     return _start_changelog(counts, paths, available_now, processing_time)
 
