@@ -198,7 +198,7 @@ def yearly_top_reviewers(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct users per business id (HyperLogLog++, relative error about rsd)."""
+    """Distinct users per business id, exact by default or estimated with HyperLogLog++."""
     return R.approx_distinct_reviewers_per_business(Tables(spark, root).reviews())
 
 

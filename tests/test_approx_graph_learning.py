@@ -29,6 +29,18 @@ def test_approx_distinct_reviewers_within_five_percent(spark, roots, dataset):
         assert abs(got[b] - n) <= round(0.05 * n), (b, got[b], n)
 
 
+def test_distinct_reviewers_sketch_option(spark, roots):
+    from revlens.operators import reviews as R
+    from revlens.plans.tables import Tables
+
+    reviews = Tables(spark, roots["sf0.01"]).reviews()
+    exact = {r.business_id: r.users for r in R.approx_distinct_reviewers_per_business(reviews).collect()}
+    sketch = {r.business_id: r.users for r in R.approx_distinct_reviewers_per_business(reviews, rsd=0.01).collect()}
+    assert set(sketch) == set(exact)
+    for b, n in exact.items():
+        assert abs(sketch[b] - n) <= 0.05 * n + 1
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_approx_rating_quantiles_within_rank_error(spark, roots, dataset):
     root = roots[dataset]
