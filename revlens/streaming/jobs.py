@@ -122,8 +122,21 @@ def compact(spark: SparkSession, job: str, paths: StreamPaths) -> int | None:
 
 
 def _run(spark: SparkSession, name: str, start, read, **kwargs) -> DataFrame:
+    """Run a job to the end of the available data in a fresh folder and read its result.
+
+    A stream fixes its number of state partitions when it first starts, from
+    spark.sql.shuffle.partitions; a one-shot run uses one per core. The query
+    keeps its own copy of the session settings, so the session's value is put
+    back as soon as the query has started.
+    """
     paths = StreamPaths.under(fresh_work_path(spark, name))
-    query = start(spark, paths, **kwargs, available_now=True)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        query = start(spark, paths, **kwargs, available_now=True)
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return read(spark, paths)
 
