@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     found = available()
     if args.query == "list":
         for name in sorted(found):
-            summary = (found[name].__doc__ or "").strip().split("\n")[0]
+            summary = " ".join((found[name].__doc__ or "").strip().split("\n\n")[0].split())
             print(f"{name:40s} {summary}")
         return
     if args.query not in found or not args.root:
