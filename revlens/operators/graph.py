@@ -47,7 +47,6 @@ def connected_components(
     dst: str = "dst",
     vertex: str = "vertex",
     max_rounds: int = 200,
-    broadcast_max_vertices: int = 5_000_000,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
@@ -56,9 +55,9 @@ def connected_components(
     components unchanged and end, in a logarithmic number of rounds, with a
     forest of stars whose centres are the component minima. Every step is a
     group-by (partial aggregation absorbs a vertex of very high degree) or a
-    join whose large side is keyed by vertex; that join broadcasts the
-    per-vertex minima under an exact count and salts the keys beyond it, so a
-    hub is never held by one task.
+    plain join with the per-vertex minima. The minima are checkpointed first,
+    so that both sides of the join are plain shuffles: Spark then broadcasts
+    them if their bytes allow it and splits the partition of a hub otherwise.
 
     vertices (one column named `vertex`) adds isolated vertices; endpoints of
     edges, self-loops included, are always vertices. Returns (vertex, component).
@@ -68,37 +67,30 @@ def connected_components(
             F.col("a").isNotNull() & F.col("b").isNotNull()
         )
     )
-    cur = checkpoint(_undirected(pairs))
-    # Rounds never add vertices, so one count bounds every per-vertex table.
-    vertex_count = cur.select(F.col("a").alias("x")).union(cur.select(F.col("b").alias("x"))).distinct().count()
-    small = vertex_count <= broadcast_max_vertices
+    stars = checkpoint(_undirected(pairs))
     for _ in range(max_rounds):
-        both = cur.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-            cur.select(F.col("b").alias("u"), F.col("a").alias("v"))
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Large star: link every larger neighbour of a to the smallest of a's closed neighbourhood.
+        low = checkpoint(both.groupBy("a").agg(F.min("b").alias("low")))
+        large = checkpoint(
+            stars.join(low, "a").select(F.least("a", "low").alias("a"), "b").distinct()
         )
-        # Large star: link every larger neighbour of u to the smallest of u's closed neighbourhood.
-        low = both.groupBy("u").agg(F.min("v").alias("mn"))
-        large = (
-            lookup_join(both.where(F.col("v") > F.col("u")), low, "u", salt_by="v", broadcast=small)
-            .select(F.least("u", "mn").alias("a"), F.col("v").alias("b"))
-            .distinct()
-        )
-        # Small star: link u and its smaller neighbours to the smallest of them.
-        low2 = large.groupBy("b").agg(F.min("a").alias("m"))
+        # Small star: link b and its smaller neighbours to the smallest of them.
+        low = checkpoint(large.groupBy("b").agg(F.min("a").alias("low")))
         small = (
-            large.join(low2, "b")
-            .select(F.col("m").alias("a"), F.col("a").alias("b"))
-            .union(low2.select(F.col("m").alias("a"), F.col("b")))
+            large.join(low, "b")
+            .select(F.col("low").alias("a"), F.col("a").alias("b"))
+            .union(low.select(F.col("low").alias("a"), F.col("b")))
             .where(F.col("a") != F.col("b"))
             .distinct()
         )
-        cur = checkpoint(small)
+        stars = checkpoint(small)
         # Done when the edges form stars: no centre is also a leaf, no leaf has two centres.
-        centre_is_leaf = cur.select("a").distinct().join(
-            cur.select(F.col("b").alias("a")).distinct(), "a", "left_semi"
+        ends = stars.select(F.col("b").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).union(
+            stars.select("a").distinct().select("a", F.lit(0), F.lit(1))
         )
-        many_centres = cur.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        if centre_is_leaf.select("a").union(many_centres.select("b")).limit(1).count() == 0:
+        loose = ends.groupBy("v").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+        if loose.where(F.col("leaf") + F.col("centre") > 1).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -106,7 +98,7 @@ def connected_components(
     if vertices is not None:
         ends = ends.union(vertices.select(F.col(vertex)))
     allv = ends.where(F.col(vertex).isNotNull()).distinct()
-    labels = cur.select(F.col("b").alias(vertex), F.col("a").alias("component"))
+    labels = stars.select(F.col("b").alias(vertex), F.col("a").alias("component"))
     return allv.join(labels, vertex, "left").select(
         vertex, F.coalesce("component", F.col(vertex)).alias("component")
     )
