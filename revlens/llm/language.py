@@ -98,10 +98,14 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
-    """About per_language rows of each language, chosen by a hash of the id."""
+    """About per_language rows of each language, chosen by a hash of the id.
+
+    The table of sizes has a row per language, as the model does, so it is
+    broadcast: rows outside the sample are dropped where they are read.
+    """
     sizes = labelled.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_n"))
     chance = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(sizes, lang_col).where(chance * F.col("_n") < per_language).drop("_n")
+    return labelled.join(F.broadcast(sizes), lang_col).where(chance * F.col("_n") < per_language).drop("_n")
 
 
 def fit_languages(
