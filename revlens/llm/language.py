@@ -169,11 +169,12 @@ def language_of(text: Column, model: LanguageModel, tie: float = 0.2) -> Column:
     ambiguous: the two likeliest languages' probabilities are less than tie apart.
     """
 
+    # Marked so that a filter on the result doesn't predict a second time.
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t, tie) for t in texts], columns=["lang_pred", "score", "ambiguous"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def is_held_out(id_column: Column) -> Column:

@@ -158,6 +158,13 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, tree_size: int = 4096)
             if links := shard_links([row[2:] for row in shard], radius):
                 yield pd.DataFrame(links, columns=["a", "b"])
 
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for mask, part in batch.groupby("mask"):
+                for fine in map(_signed, _finer(int(mask) % 2**BITS, runs)):
+                    prints = part["fingerprint"]
+                    yield part[["fingerprint", "first_id"]].assign(mask=fine, shard=prints & fine)
+
     masks = [fine for coarse in _finer(0, runs) for fine in _finer(coarse, runs)]
     rows, found = _sharded(prints, masks), None
     while True:
@@ -173,15 +180,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, tree_size: int = 4096)
         crowded = shared.where(F.col("members") > tree_size)
         if crowded.isEmpty():
             return found
-        finer = {m: _finer(m, runs) for m in masks}
-        masks = sorted({m for fine in finer.values() for m in fine})
-        cut = F.create_map(*[
-            x for m, fine in finer.items()
-            for x in (F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(f)).cast("long") for f in fine]))
-        ])
-        rows = crowded.select(
-            "fingerprint", "first_id", F.explode(cut[F.col("mask")]).alias("mask")
-        ).withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        rows = crowded.mapInPandas(cut, "fingerprint long, first_id long, mask long, shard long")
 
 
 def near_duplicates(

@@ -39,8 +39,8 @@ _split, _split_latin = regex.compile(SPLIT_PATTERN).findall, re.compile(LATIN_PA
 _not_latin = re.compile("[^\x00-\x1b\x20-\xff]").search
 
 BYTE_TO_CHAR = {byte: 0x100 + byte for byte in range(256)}
-KNOWN_PRETOKENS = 500_000
-CHARS_AT_ONCE = 2_000_000
+KNOWN_PRETOKENS = 300_000
+CHARS_AT_ONCE = 1_000_000
 # Numbers of the model file's fields and values, as its public schema names them.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 PIECE, SCORE, TYPE = 1, 2, 3
