@@ -190,6 +190,8 @@ def pagerank(
         ranks = ranks.select("v", "rank")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     if not small:
         norm.unpersist()
     return ranks.select(F.col("v").alias("vertex"), "rank")

@@ -88,7 +88,7 @@ def suite_reports(t: Tables) -> dict[str, DataFrame]:
 def report_suite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All reports of root as (report, record) rows; also written to out, one folder per report, if given."""
     parts = [
-        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("record"))
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
         for name, df in suite_reports(Tables(spark, root)).items()
     ]
     suite = reduce(DataFrame.unionByName, parts)

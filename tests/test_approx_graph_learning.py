@@ -242,5 +242,5 @@ def test_connected_components_with_salted_rounds(spark):
     # Made-up graph: a hub joined to many leaves plus a long path.
     edges = [("hub", f"s{i:02d}") for i in range(40)] + [(f"p{i:02d}", f"p{i + 1:02d}") for i in range(30)]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.vertex: r.component for r in G.connected_components(df, broadcast_max_vertices=0).collect()}
+    got = {r.vertex: r.component for r in G.connected_components(df).collect()}
     assert got == _brute_components(edges)
