@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.language import identify_languages
+from revlens.llm.licenses import scan_licenses
 from revlens.llm.mixture import mix_sources
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.quality import judge_documents
@@ -28,6 +29,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence that a document's whole text is, if any."""
+    return scan_licenses(_documents(spark, root))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(_documents(spark, root))
