@@ -147,7 +147,9 @@ def business_scorecard(
     """Stored business figures beside activity recomputed from reviews, tips and check-ins.
 
     Each activity table is aggregated to one row per business first; the three
-    aggregates and the business table then meet on business_id.
+    aggregates and the business table then meet on business_id. tips are the tip
+    rows as delivered, so that only exact repeats count once: parsed dates would
+    merge tips whose date texts differ.
     """
     review_stats = (
         distinct_reviews(reviews, "business_id", "stars")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.session import checkpoint
-
 
 def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
     """One row per review_id with the given columns.
@@ -16,105 +14,13 @@ def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
     a plain distinct this runs as a hash aggregation that removes copies map
     side before the shuffle (no sort of the texts), and the shuffle is keyed by
     the row, review_id first, which is spread evenly whatever the skew of
-    businesses or users.
+    businesses or users. On reviews landed by review_id
+    (revlens.sources.landing.land_reviews_by_id) it needs no shuffle at all.
     """
     wanted = ["review_id", *[c for c in cols if c != "review_id"]]
     return reviews.select(*wanted).distinct()
 
 
-# Largest number of repeated review ids broadcast to split off the copies
-# (about 50 MB of ids); beyond it every row takes part in a shuffle.
-MAX_BROADCAST_REPEATED_IDS = 1_000_000
-
-
-def distinct_review_texts(
-    reviews: DataFrame,
-    *cols: str,
-    max_broadcast_ids: int = MAX_BROADCAST_REPEATED_IDS,
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """One row per review_id with wide columns (texts), shuffling only repeated reviews.
-
-    Only the review_id column is shuffled to find ids delivered more than
-    once. When there are at most max_broadcast_ids of them (counted exactly),
-    that id set is broadcast: rows of single deliveries stay where they were
-    read, and only the copies are deduplicated by a shuffle. With more
-    repeated ids, or an input read as fewer partitions than min_partitions
-    (default: the cluster's cores; such an input is cheap to shuffle and the
-    shuffle spreads the work), all rows are deduplicated as in
-    distinct_reviews.
-    """
-    wanted = ["review_id", *[c for c in cols if c != "review_id"]]
-    rows = reviews.select(*wanted)
-    floor = reviews.sparkSession.sparkContext.defaultParallelism if min_partitions is None else min_partitions
-    if rows.rdd.getNumPartitions() < floor:
-        return rows.distinct()
-    repeated = checkpoint(
-        reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("review_id")
-    )
-    found = repeated.count()
-    if found == 0:
-        return rows
-    if found > max_broadcast_ids:
-        return rows.distinct()
-    flagged = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), "review_id", "left")
-    once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
-    copies = flagged.where(F.col("_repeated")).drop("_repeated").distinct()
-    return once.unionByName(copies)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when a scan yields fewer partitions than cores.
-
-    A large file written as a single row group is read by one task, and
-    CPU-heavy text work fused into that scan would then run on one core. A
-    scan of many files or row groups already has enough partitions and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Largest lookup table (rows, counted exactly) joined by broadcast in lookup_join.
-MAX_BROADCAST_LOOKUP_ROWS = 5_000_000
-
-# Number of salts spreading each key of a shuffled lookup join.
-LOOKUP_SALTS = 32
-
-
-def lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    salt_by: str,
-    max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS,
-    salts: int = LOOKUP_SALTS,
-    broadcast: bool | None = None,
-    how: str = "left",
-) -> DataFrame:
-    """Left (or inner) join of a large table to a lookup table with one row per key, safe under key skew.
-
-    The lookup rows are counted; up to max_broadcast_rows the lookup is
-    broadcast and the large table is not moved at all. Beyond that the join is
-    salted: every lookup row is repeated for each of `salts` salts and each
-    large row takes the salt hash(salt_by) mod salts, so a key holding a third
-    of the large table is spread over `salts` tasks instead of one. A caller
-    that already knows a bound on the lookup size passes broadcast instead.
-    The large table may be a stream (a stream-static join); only the lookup
-    table is counted.
-    """
-    if broadcast is None:
-        broadcast = lookup.count() <= max_broadcast_rows
-    if broadcast:
-        return big.join(F.broadcast(lookup), key, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
-    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
-    salted_lookup = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
-
-
 def business_categories(business: DataFrame, *cols: str) -> DataFrame:
     """One row per (business, distinct category) with the requested business columns."""
     return business.select(

@@ -8,12 +8,10 @@ executor only costs the current round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import USERS as _USERS
-from revlens.operators.common import lookup_join
 from revlens.session import checkpoint
 
 
@@ -113,8 +111,6 @@ def pagerank(
     tol: float = 1e-6,
     check_every: int = 4,
     max_iter: int = 500,
-    broadcast_max_vertices: int = 2_000_000,
-    salts: int = 32,
 ) -> DataFrame:
     """Weighted PageRank of an undirected graph: returns (vertex, rank).
 
@@ -126,13 +122,10 @@ def pagerank(
     stationary walk of an undirected graph, close to the answer) and runs until
     the largest relative change of a rank between two iterations is below tol.
 
-    The link table is the large side of every iteration and is never moved
-    after setup: the rank table (one row per vertex, counted exactly before
-    iterating) is broadcast when there are at most broadcast_max_vertices
-    vertices, and otherwise hash-partitioned to match the link table, which
-    is partitioned by source and a salt so that a hub's links are spread.
+    The join is a plain one: Spark broadcasts the ranks (one row per vertex)
+    when their bytes allow it and otherwise splits the partition of a hub.
+    Raises an error when max_iter iterations are not enough.
     """
-    spark = edges.sparkSession
     e = checkpoint(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
     )
@@ -144,31 +137,12 @@ def pagerank(
     n, total = stats["n"], stats["total"]
     if n == 0:
         return out_weight.select(F.col("s").alias("vertex"), F.lit(0.0).alias("rank"))
-    small = n <= broadcast_max_vertices
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     norm = links.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("ws")).alias("p"))
     norm = checkpoint(norm)
-    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
-    if not small:
-        # Hash-partition the link table by (source, salt) once and keep it (a
-        # cached table keeps its partitioning; a lost block is rebuilt from the
-        # checkpoint). The salt, a hash of the target, spreads the out-links of
-        # a hub over many partitions; each iteration then only moves the rank
-        # table, repeated once per salt.
-        norm = (
-            norm.withColumn("_salt", F.pmod(F.xxhash64("t"), F.lit(salts)))
-            .repartition(parts, "s", "_salt")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
     base = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
-        side = ranks.select(F.col("v").alias("s"), "rank")
-        if small:
-            flow = norm.join(F.broadcast(side), "s")
-        else:
-            salted = side.withColumn("_salt", F.explode(every_salt)).repartition(parts, "s", "_salt")
-            flow = norm.join(salted, ["s", "_salt"])
+        flow = norm.join(ranks.select(F.col("v").alias("s"), "rank"), "s")
         return flow.groupBy(F.col("t").alias("v")).agg(
             (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")
         )
@@ -176,15 +150,12 @@ def pagerank(
     ranks = out_weight.select(
         F.col("s").alias("v"), (F.lit(base) + F.lit(damping) * F.col("ws") / F.lit(total)).alias("rank")
     )
-    # On the shuffle path every iteration is its own job: a plan that chains
-    # several iterations re-reads the link table instead of the cached copy.
-    per_check = check_every if small else 1
     done = 0
     while done < max_iter:
-        for _ in range(per_check - 1):
+        for _ in range(check_every - 1):
             ranks = step(ranks)
         last = step(ranks).join(ranks.select("v", F.col("rank").alias("prev")), "v")
-        done += per_check
+        done += check_every
         ranks = checkpoint(last)
         change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
         ranks = ranks.select("v", "rank")
@@ -192,8 +163,6 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
-    if not small:
-        norm.unpersist()
     return ranks.select(F.col("v").alias("vertex"), "rank")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import REVIEWS as _REV
-from revlens.operators.common import lookup_join
+from revlens.session import checkpoint
 
 # Reasons a review row is set aside, in the order they are checked.
 REASONS = ("bad_date", "bad_stars", "unknown_business", "unknown_user", "negative_votes")
@@ -19,22 +19,21 @@ VALID_STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
 def _known(ids: DataFrame, key: str, flag: str) -> DataFrame:
-    return ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    # Checkpointed, so that the join's sides are plain shuffles: only those can be split at a busy id.
+    return checkpoint(ids.select(key).where(F.col(key).isNotNull()).distinct()).withColumn(flag, F.lit(True))
 
 
 def with_review_problems(reviews: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Typed reviews plus `problems`, the array of failed checks (empty when clean).
 
     Id lookups are left joins against the distinct ids of business and users.
-    A busy business or user can hold a large share of all reviews, so an id
-    table is broadcast when its exact row count is bounded and otherwise
-    joined with salted keys (lookup_join). reviews may be a stream; the id
+    Spark broadcasts an id table when its bytes allow it and otherwise splits
+    the partition of a busy business or user. reviews may be a stream; the id
     tables are then fixed tables met by every micro-batch.
     """
     known_b = _known(business, "business_id", "_known_business")
     known_u = _known(users, "user_id", "_known_user")
-    by_business = lookup_join(reviews, known_b, "business_id", salt_by="review_id")
-    joined = lookup_join(by_business, known_u, "user_id", salt_by="review_id")
+    joined = reviews.join(known_b, "business_id", "left").join(known_u, "user_id", "left")
     checks = F.array(
         F.when(F.col("date").isNull(), F.lit("bad_date")),
         F.when(F.col("stars").isNull() | ~F.col("stars").isin(*VALID_STARS), F.lit("bad_stars")),

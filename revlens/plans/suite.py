@@ -19,7 +19,7 @@ from revlens.operators import graph as G
 from revlens.operators import reviews as R
 from revlens.operators import text as X
 from revlens.operators import users as U
-from revlens.plans.tables import Tables
+from revlens.plans.tables import Tables, open_tables
 
 
 def suite_reports(t: Tables) -> dict[str, DataFrame]:
@@ -69,7 +69,7 @@ def suite_reports(t: Tables) -> dict[str, DataFrame]:
         "open_share_by_state": B.open_share_by_state(business),
         "category_city_counts": B.category_city_counts(business),
         "category_reviews_per_year": B.category_reviews_per_year(reviews, business),
-        "business_scorecard": B.business_scorecard(business, reviews, tips, checkins),
+        "business_scorecard": B.business_scorecard(business, reviews, t.tip_rows(), checkins),
         "approx_rating_quantiles_by_city": B.approx_rating_quantiles_by_city(business),
         "review_positive_vote_counts": R.review_positive_vote_counts(reviews),
         "business_review_trend": R.business_review_trend(reviews),
@@ -85,11 +85,11 @@ def suite_reports(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def report_suite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def report_suite(spark: SparkSession, root: str | Tables, out: str | None = None) -> DataFrame:
     """All reports of root as (report, record) rows; also written to out, one folder per report, if given."""
     parts = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
-        for name, df in suite_reports(Tables(spark, root)).items()
+        for name, df in suite_reports(open_tables(spark, root)).items()
     ]
     suite = reduce(DataFrame.unionByName, parts)
     if out:

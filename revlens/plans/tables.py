@@ -8,39 +8,48 @@ from revlens import schemas, sources
 
 
 class Tables:
-    """Loads the typed tables of one dataset root; every accessor is lazy."""
+    """Loads the typed tables of one dataset root; every accessor is lazy.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    fmt is parquet or json (JSON Lines); delivered maps columns to the names that
+    the files give them, such as {"member_since": "signed_up"}.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", delivered: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.delivered = delivered
 
     def path(self, name: str) -> str:
         return sources.table_path(self.root, name, self.fmt)
 
     def raw(self, name: str) -> DataFrame:
-        return sources.read_raw(self.spark, self.path(name), schemas.RAW_SCHEMAS[name], self.fmt)
+        return sources.read_raw(self.spark, self.path(name), schemas.RAW_SCHEMAS[name], self.fmt, self.delivered)
 
     def business(self) -> DataFrame:
-        return sources.load_business(self.spark, self.path("business"), self.fmt)
+        return sources.load_business(self.spark, self.path("business"), self.fmt, delivered=self.delivered)
 
     def reviews(self) -> DataFrame:
-        return sources.load_reviews(self.spark, self.path("review"), self.fmt)
+        return sources.load_reviews(self.spark, self.path("review"), self.fmt, delivered=self.delivered)
 
     def users(self) -> DataFrame:
-        return sources.load_reviewers(self.spark, self.path("reviewer"), self.fmt)
+        return sources.load_reviewers(self.spark, self.path("reviewer"), self.fmt, delivered=self.delivered)
 
     def checkins(self) -> DataFrame:
-        return sources.load_checkins(self.spark, self.path("checkin"), self.fmt)
+        return sources.load_checkins(self.spark, self.path("checkin"), self.fmt, delivered=self.delivered)
 
     def tips(self) -> DataFrame:
-        return sources.load_tips(self.spark, self.path("tip"), self.fmt)
+        return sources.load_tips(self.spark, self.path("tip"), self.fmt, delivered=self.delivered)
+
+    def tip_rows(self) -> DataFrame:
+        """Tips as delivered, for telling exact repeats from tips that only parse alike."""
+        return self.raw("tip")
 
     def lexicon(self) -> DataFrame:
-        return sources.load_lexicon(self.spark, self.path("lexicon"), self.fmt)
+        return sources.load_lexicon(self.spark, self.path("lexicon"), self.fmt, delivered=self.delivered)
 
     def stopwords(self) -> DataFrame:
-        return sources.load_stopwords(self.spark, self.path("stopword"), self.fmt)
+        return sources.load_stopwords(self.spark, self.path("stopword"), self.fmt, delivered=self.delivered)
 
     def typed(self) -> dict[str, DataFrame]:
         """The five typed tables under their SQL names."""
@@ -83,6 +92,9 @@ class LandedTables(Tables):
     def tips(self) -> DataFrame:
         return self._landed("tip", schemas.TIP)
 
+    def tip_rows(self) -> DataFrame:
+        return self.tips()
+
     def lexicon(self) -> DataFrame:
         return Tables(self.spark, self._words()).lexicon()
 
@@ -93,3 +105,18 @@ class LandedTables(Tables):
         if not self.words_root:
             raise ValueError("no words_root given for the lexicon and stop-word tables")
         return self.words_root
+
+
+class CatalogTables(LandedTables):
+    """Typed tables registered in the session's catalog as <prefix><dataset>."""
+
+    def __init__(self, spark: SparkSession, prefix: str = "", words_root: str | None = None):
+        super().__init__(spark, prefix, words_root)
+
+    def _landed(self, dataset: str, schema) -> DataFrame:
+        return self.spark.table(f"{self.root}{dataset}").select(*schema.fieldNames())
+
+
+def open_tables(spark: SparkSession, root: str | Tables) -> Tables:
+    """The tables of a dataset root of raw Parquet files, or the given tables as they are."""
+    return root if isinstance(root, Tables) else Tables(spark, root)

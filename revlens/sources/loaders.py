@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from revlens import schemas
 from revlens.functions.parsing import parse_list, parse_wallclock, split_visits
@@ -31,17 +32,25 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "json" if path.lower().endswith(_JSON_SUFFIXES) else "parquet"
 
 
-def read_raw(spark: SparkSession, path: str, schema, fmt: str | None = None, **options) -> DataFrame:
+def read_raw(
+    spark: SparkSession, path: str, schema, fmt: str | None = None, delivered: dict[str, str] | None = None, **options
+) -> DataFrame:
     """Read raw rows with a declared schema.
 
+    delivered maps columns of the schema to the names they have in the files,
+    for deliveries that name a column differently.
+
     JSON defaults to PERMISSIVE mode, so a malformed line becomes a row of nulls;
     pass mode='FAILFAST' to raise instead.
     """
     fmt = _format_of(path, fmt)
-    reader = spark.read.schema(schema)
+    delivered = {ours: theirs for ours, theirs in (delivered or {}).items() if ours in schema.fieldNames()}
+    named = StructType([StructField(delivered.get(f.name, f.name), f.dataType, f.nullable) for f in schema.fields])
+    reader = spark.read.schema(named)
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE")
-    return reader.options(**options).format(fmt).load(path)
+    rows = reader.options(**options).format(fmt).load(path)
+    return rows.withColumnsRenamed({theirs: ours for ours, theirs in delivered.items()})
 
 
 def normalise_business(raw: DataFrame) -> DataFrame:

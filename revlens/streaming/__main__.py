@@ -1,14 +1,15 @@
 """Command line: run a streaming job continuously over a folder of arriving files.
 
     python -m revlens.streaming JOB SOURCE_FOLDER WORK_FOLDER [--every "1 minute"]
-        [--glob "*.parquet"] [--fmt parquet] [--tables RAW_ROOT] [--once]
+        [--glob "*.parquet"] [--fmt parquet] [--tables RAW_ROOT] [--once] [--max-files 1000]
     python -m revlens.streaming compact JOB WORK_FOLDER
 
 JOB is one of the names printed by `list`. The job keeps its checkpoint and
 output under WORK_FOLDER; stopping and starting it again resumes without
 losing or double-counting rows. Jobs that join fixed tables (business
 activity, review quarantine) read them from --tables. With --once the job
-processes what has arrived and stops. `compact` snapshots the running counts
+processes what has arrived and stops. A backlog is taken in micro-batches of at
+most --max-files files. `compact` snapshots the running counts
 of a job (it may keep running) so that reading them skips old micro-batches.
 """
 
@@ -52,6 +53,7 @@ def main(argv=None) -> None:
     parser.add_argument("--glob", default=None, help="only files whose names match")
     parser.add_argument("--fmt", default="parquet", help="file format of the arriving files")
     parser.add_argument("--tables", default=None, help="dataset root of the fixed tables")
+    parser.add_argument("--max-files", type=int, default=1000, help="most files in one micro-batch")
     parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     parser.add_argument("--master", help="Spark master URL")
     args = parser.parse_args(argv)
@@ -71,7 +73,7 @@ def main(argv=None) -> None:
     if needs_tables and not args.tables:
         parser.error(f"{args.job} joins fixed tables; pass --tables")
     spark = build_session(args.master)
-    source = jobs.FileStream(args.source, schemas.RAW_SCHEMAS[table], glob=args.glob, fmt=args.fmt)
+    source = jobs.FileStream(args.source, schemas.RAW_SCHEMAS[table], args.glob, args.fmt, args.max_files)
     tables = Tables(spark, args.tables) if args.tables else None
     trigger = {"available_now": True} if args.once else {"processing_time": args.every}
     query = start(args.job, spark, source, jobs.StreamPaths.under(args.work), tables, **trigger)

@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens import schemas
 from revlens.functions.text import plain_words
 from revlens.operators import quality
-from revlens.operators.common import lookup_join
 from revlens.operators.ranking import asc, desc
 from revlens.plans.tables import Tables
 from revlens.session import fresh_work_path
@@ -254,14 +253,17 @@ def start_business_activity(
     spark: SparkSession, source: FileStream, business: DataFrame, paths: StreamPaths,
     available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Running visits of known businesses: each arriving visit joins the fixed business table."""
+    """Running visits of known businesses.
+
+    Visits are counted per business first, map side to begin with, so the join
+    with the fixed business table meets one row per updated business however
+    many visits the busiest one gets.
+    """
     visits = loaders.normalise_checkins(source.read(spark))
-    # The busiest business carries a large share of visits: broadcast the
-    # business table under an exact count, salt the join by visit time beyond.
-    known = lookup_join(
-        visits, business.select("business_id", "name", "city"), "business_id", salt_by="date", how="inner"
+    visited = visits.groupBy("business_id").agg(F.count(F.lit(1)).alias("checkin_count"))
+    counts = visited.join(business.select("business_id", "name", "city"), "business_id").select(
+        "business_id", "name", "city", "checkin_count"
     )
-    counts = known.groupBy("business_id", "name", "city").agg(F.count(F.lit(1)).alias("checkin_count"))
     return _start_changelog(counts, paths, available_now, processing_time)
 
 

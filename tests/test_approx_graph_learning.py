@@ -29,13 +29,14 @@ def test_approx_distinct_reviewers_within_five_percent(spark, roots, dataset):
         assert abs(got[b] - n) <= round(0.05 * n), (b, got[b], n)
 
 
-def test_distinct_reviewers_sketch_option(spark, roots):
+def test_distinct_reviewers_with_a_larger_sketch(spark, roots):
     from revlens.operators import reviews as R
     from revlens.plans.tables import Tables
 
     reviews = Tables(spark, roots["sf0.01"]).reviews()
-    exact = {r.business_id: r.users for r in R.approx_distinct_reviewers_per_business(reviews).collect()}
-    sketch = {r.business_id: r.users for r in R.approx_distinct_reviewers_per_business(reviews, rsd=0.01).collect()}
+    users = reviews.groupBy("business_id").agg(F.count_distinct("user_id").alias("users"))
+    exact = {r.business_id: r.users for r in users.collect()}
+    sketch = {r.business_id: r.users for r in R.approx_distinct_reviewers_per_business(reviews, 16).collect()}
     assert set(sketch) == set(exact)
     for b, n in exact.items():
         assert abs(sketch[b] - n) <= 0.05 * n + 1
@@ -109,7 +110,7 @@ def test_frequent_summary_merges_within_bound(spark):
     # Made-up skewed word stream: one very frequent word, a few common ones, many rare ones.
     words = ["hot"] * 3000 + [f"w{i % 50}" for i in range(2000)] + [f"rare{i}" for i in range(5000)]
     df = spark.createDataFrame([(w,) for w in words], "text string").repartition(4)
-    got = {r.word: r.word_count for r in X.approx_top_words(df.withColumnRenamed("text", "text"), k=5, error=0.01)
+    got = {r.word: r.word_count for r in X.approx_top_words(df, k=5, tracked=500)
            .collect()}
     assert "hot" in got and abs(got["hot"] - 3000) <= 0.01 * len(words)
 
@@ -226,7 +227,13 @@ def test_topic_clusters_describe_every_topic(spark, roots):
 
 def test_pagerank_shuffle_path_matches_broadcast_path(spark, roots):
     edges = reports.word_graph(spark, roots["odd"])
-    a = {r.vertex: r.rank for r in G.pagerank(edges, broadcast_max_vertices=0).collect()}
+    for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(name, "-1")
+    try:
+        a = {r.vertex: r.rank for r in G.pagerank(edges).collect()}
+    finally:
+        for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.unset(name)
     b = {r.vertex: r.rank for r in G.pagerank(edges).collect()}
     assert set(a) == set(b)
     exact = _power_iteration([(r.src, r.dst, r.weight) for r in edges.collect()])
@@ -244,3 +251,22 @@ def test_connected_components_with_salted_rounds(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.vertex: r.component for r in G.connected_components(df).collect()}
     assert got == _brute_components(edges)
+
+
+def test_pagerank_fails_when_it_has_not_converged(spark):
+    # Made-up graph: a path, whose ranks need more than a few iterations.
+    edges = spark.createDataFrame([(f"p{i}", f"p{i + 1}", 1) for i in range(9)], "src string, dst string, weight int")
+    with pytest.raises(RuntimeError):
+        G.pagerank(edges, max_iter=1)
+
+
+def test_topic_vocabulary_holds_rare_words_and_is_never_cut(spark):
+    from revlens.operators.learning import review_topic_clusters
+
+    # Made-up reviews: 40 with words of their own group, two of which share a rare word.
+    rows = [(f"r{i}", " ".join(c * 5 for c in ("abcdefgh"[i % 8], "stuvwxyz"[i % 8])) + " rare" * (i in (3, 11))) for i in range(40)]
+    reviews = spark.createDataFrame(rows, "review_id string, text string")
+    topics = review_topic_clusters(reviews, spark.createDataFrame([], "word string"), topics=2, top_words=17).collect()
+    assert len({r.word for r in topics}) == 17 and "rare" in {r.word for r in topics}
+    with pytest.raises(ValueError):
+        review_topic_clusters(reviews, max_vocabulary=1)

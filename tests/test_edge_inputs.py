@@ -83,28 +83,27 @@ def test_same_results_with_ansi_off(spark, roots, name):
     assert_same(off, on, False, name)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_text_dedup_paths_agree(spark, roots, limit):
-    from revlens.operators.common import distinct_review_texts, distinct_reviews
-    from tests.compare import assert_same
-
-    reviews = loaders.load_reviews(spark, f"{roots['odd']}/review.parquet").repartition(5)
-    split = distinct_review_texts(reviews, "business_id", "text", max_broadcast_ids=limit, min_partitions=0)
-    plain = distinct_reviews(reviews, "business_id", "text")
-    got = split.collect()
-    assert len(got) == reviews.select("review_id").distinct().count()
-    assert_same(got, plain.collect(), False)
-
-
-def test_text_dedup_keeps_single_deliveries_in_place(spark, roots):
-    import contextlib
-    import io
-
-    from revlens.operators.common import distinct_review_texts
-
-    reviews = loaders.load_reviews(spark, f"{roots['odd']}/review.parquet").repartition(5)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        distinct_review_texts(reviews, "text", min_partitions=0).explain()
-    text = out.getvalue()
-    assert "BroadcastHashJoin" in text and "Union" in text
+@pytest.mark.parametrize("parts", [1, 50])
+def test_text_dedup_is_one_plan_at_every_size(spark, roots, parts):
+    from revlens.operators.common import distinct_reviews
+
+    reviews = loaders.load_reviews(spark, f"{roots['odd']}/review.parquet").repartition(parts)
+    texts = distinct_reviews(reviews, "business_id", "text")
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and plan.count("HashAggregate") == 2 and "Join" not in plan
+    assert texts.count() == reviews.select("review_id").distinct().count()
+
+
+def test_tips_that_only_parse_alike_count_apart(spark):
+    # Made-up tips: two dates that mean the same moment, two that mean nothing, one exact repeat.
+    dates = ["2019-01-01", "2019-01-01 00:00:00", "N/A", None, None]
+    tips = spark.createDataFrame([("u", "b", "good", d, 0) for d in dates], schemas.RAW_TIP)
+    business = loaders.normalise_business(
+        spark.createDataFrame([("b",)], "business_id string").select(
+            *[F.col(f.name) if f.name == "business_id" else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in schemas.RAW_BUSINESS.fields]
+        )
+    )
+    reviews = loaders.normalise_reviews(spark.createDataFrame([], schemas.RAW_REVIEW))
+    checkins = loaders.normalise_checkins(spark.createDataFrame([], schemas.RAW_CHECKIN))
+    assert B.business_scorecard(business, reviews, tips, checkins).first().tips == 4

@@ -180,21 +180,3 @@ def test_streaming_command_line_compacts(spark, roots, scratch):
     main(["tip_counts", roots["odd"], work, "--glob", "tip.parquet", "--once"])
     main(["compact", "tip_counts", work])
     assert jobs.read_tip_counts(spark, jobs.StreamPaths.under(work)).count() > 0
-
-
-def test_salted_lookup_on_a_stream(spark, roots, scratch, odd):
-    from revlens.operators.common import lookup_join
-    from revlens.sources.loaders import normalise_checkins
-
-    source = jobs.table_stream(roots["odd"], "checkin")
-    visits = normalise_checkins(source.read(spark))
-    business = odd.business().select("business_id", "name")
-    joined = lookup_join(visits, business, "business_id", salt_by="date", how="inner", max_broadcast_rows=0)
-    name = f"salted_{os.path.basename(scratch).replace('-', '_')}"
-    query = (
-        joined.writeStream.format("memory").queryName(name).outputMode("append")
-        .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    want = odd.checkins().join(business, "business_id")
-    assert_same(spark.table(name).collect(), want.select(*spark.table(name).columns).collect(), False)
