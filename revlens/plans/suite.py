@@ -1,9 +1,12 @@
 """The whole batch of reports as one job.
 
+The raw tables are read and parsed once, into typed Parquet in the work folder,
+and results that several reports start from (visits per business, friendships,
+content words, the word graph) are computed once and checkpointed. Reports then
+scan only the typed columns that they need.
+
 Every report is rendered as (report, record) rows, record being the report
-row as JSON, and the reports are unioned into one DataFrame. Spark plans the
-union as one query, so scans and shuffles shared by several reports (the same
-table read, the same grouping) are computed once and reused.
+row as JSON, and the reports are unioned into one DataFrame.
 """
 
 from __future__ import annotations
@@ -16,21 +19,37 @@ from pyspark.sql import functions as F
 from revlens.operators import activity as A
 from revlens.operators import business as B
 from revlens.operators import graph as G
+from revlens.operators import learning as L
 from revlens.operators import reviews as R
 from revlens.operators import text as X
 from revlens.operators import users as U
-from revlens.plans.tables import Tables, open_tables
+from revlens.plans.tables import LandedTables, Tables, open_tables
+from revlens.session import checkpoint, fresh_work_path
+from revlens.sources import landing
+
+
+def parsed_once(spark: SparkSession, t: Tables) -> Tables:
+    """The tables landed in a fresh work folder; tables that are landed already, as they are."""
+    if isinstance(t, LandedTables):
+        return t
+    path = fresh_work_path(spark, "suite")
+    landing.ingest_raw_tables(spark, t.typed(), path)
+    return LandedTables(spark, path)
 
 
-def suite_reports(t: Tables) -> dict[str, DataFrame]:
-    """The single-pass reports of the batch, by name, with their default parameters.
+def suite_reports(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
+    """Every batch report by name, with its default parameters.
 
-    Iterative graph jobs and model fits run their own jobs and are left out;
-    so are the per-token tables, which are inputs to reports, not reports.
+    Shared results, graph rounds and model fits run when this is called; the
+    other reports are lazy.
     """
+    t = parsed_once(spark, source)
     business, reviews, users, checkins, tips = t.business(), t.reviews(), t.users(), t.checkins(), t.tips()
-    activity = A.business_activity(business, checkins)
-    word_graph = X.word_graph(reviews)
+    lexicon, stopwords = source.lexicon(), source.stopwords()
+    activity = checkpoint(A.business_activity(business, checkins))
+    friends = checkpoint(G.friend_edges(users))
+    content = checkpoint(X.content_words(reviews, lexicon))
+    word_graph = checkpoint(X.word_graph(reviews))
     return {
         "top_rated_businesses": B.top_rated_businesses(business),
         "most_reviewed_businesses": B.most_reviewed_businesses(business),
@@ -61,15 +80,23 @@ def suite_reports(t: Tables) -> dict[str, DataFrame]:
         "city_leaders_by_rating": A.city_leaders_by_rating(activity),
         "city_leaders_by_checkins": A.city_leaders_by_checkins(activity),
         "top_words": X.top_words(reviews),
-        "term_weights": X.term_weights(reviews, t.lexicon(), t.stopwords()),
+        "approx_top_words": X.approx_top_words(reviews),
+        "clean_tokens": X.clean_tokens(reviews, stopwords),
+        "token_table": X.token_table(reviews),
+        "content_words": content,
+        "term_weights": X.weigh_terms(content, stopwords),
         "word_graph": word_graph,
         "word_graph_degrees": X.word_graph_degrees(word_graph),
-        "top_words_by_category": X.top_words_by_category(reviews, business, t.stopwords()),
+        "word_graph_components": G.word_graph_components(word_graph),
+        "word_graph_pagerank": G.word_graph_pagerank(word_graph),
+        "top_words_by_category": X.top_words_by_category(reviews, business, stopwords),
+        "review_sentiment_classifier": L.review_sentiment_classifier(reviews),
+        "review_topic_clusters": L.review_topic_clusters(reviews, stopwords),
         "top_five_star_review_names": B.top_five_star_review_names(business, reviews),
         "open_share_by_state": B.open_share_by_state(business),
         "category_city_counts": B.category_city_counts(business),
         "category_reviews_per_year": B.category_reviews_per_year(reviews, business),
-        "business_scorecard": B.business_scorecard(business, reviews, t.tip_rows(), checkins),
+        "business_scorecard": B.business_scorecard(business, reviews, source.tip_rows(), checkins),
         "approx_rating_quantiles_by_city": B.approx_rating_quantiles_by_city(business),
         "review_positive_vote_counts": R.review_positive_vote_counts(reviews),
         "business_review_trend": R.business_review_trend(reviews),
@@ -78,7 +105,8 @@ def suite_reports(t: Tables) -> dict[str, DataFrame]:
         "approx_review_length_quantiles": R.approx_review_length_quantiles(reviews),
         "user_cohort_summary": U.user_cohort_summary(users),
         "elite_members_per_year": U.elite_members_per_year(users),
-        "friend_edges": G.friend_edges(users),
+        "friend_edges": friends,
+        "friend_graph_components": G.friend_graph_components(users, friends),
         "checkins_by_weekday_hour": A.checkins_by_weekday_hour(checkins),
         "tips_per_year": A.tips_per_year(tips),
         "city_leaderboards": A.city_leaderboards(activity),
@@ -89,7 +117,7 @@ def report_suite(spark: SparkSession, root: str | Tables, out: str | None = None
     """All reports of root as (report, record) rows; also written to out, one folder per report, if given."""
     parts = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
-        for name, df in suite_reports(open_tables(spark, root)).items()
+        for name, df in suite_reports(spark, open_tables(spark, root)).items()
     ]
     suite = reduce(DataFrame.unionByName, parts)
     if out:

@@ -1,5 +1,6 @@
 """Landing jobs: ingest, merge and quarantine write complete folders and rerun safely."""
 
+import json
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from revlens.operators import quality as Q
 from revlens.plans import reports
 from revlens.plans.tables import Tables
 from revlens.sources import catalog, landing
+from tests.compare import assert_same
 
 
 def test_ingest_writes_once_then_skips(spark, roots, scratch):
@@ -90,17 +92,33 @@ def test_loaders_keep_row_counts(spark, roots):
     assert t.checkins().count() == expected
 
 
-def test_report_suite_runs_every_report(spark, roots):
-    suite = reports.report_suite(spark, roots["sf0.001"])
-    names = {r.report for r in suite.select("report").distinct().collect()}
-    assert {"top_rated_businesses", "word_graph", "city_leaders_by_checkins", "term_weights"} <= names
+def test_report_suite_holds_the_rows_of_every_report(spark, roots):
+    """All but the sources and the jobs that land tables; models are fitted anew, so only what they describe is compared."""
+    from collections import defaultdict
+
+    no_reports = {"register_tables", "ingest_raw_tables", "review_upsert", "review_quarantine", "report_suite"}
+    names = {n for n, job in vars(reports).items() if getattr(job, "__module__", "") == reports.__name__}
+    names -= no_reports | {n for n in names if n.startswith("load_")}
+    fitted = {"review_sentiment_classifier": ["review_id", "label"], "review_topic_clusters": ["topic", "rank"]}
+
+    found = defaultdict(list)
+    for row in reports.report_suite(spark, roots["odd"]).collect():
+        found[row.report].append(row.record)
+    assert set(found) == names
+    for name in names:
+        own = getattr(reports, name)(spark, roots["odd"])
+        records = spark.createDataFrame([(r,) for r in found[name]], "record string")
+        back = records.select(F.from_json("record", own.schema).alias("r")).select("r.*")
+        columns = fitted.get(name, own.columns)
+        assert_same(back.select(columns).collect(), own.select(columns).collect(), False, name)
+        keys = {tuple(json.loads(r)) for r in found[name]}
+        assert keys <= {tuple(own.columns)}, name
 
 
 def test_reports_from_landed_tables_equal_reports_from_raw(spark, roots, scratch):
     from revlens.operators import activity as A
     from revlens.operators import text as X
     from revlens.plans.tables import LandedTables
-    from tests.compare import assert_same
 
     raw = Tables(spark, roots["odd"])
     target = os.path.join(scratch, "landed")
@@ -124,7 +142,6 @@ def test_reviews_bucketed_by_id_dedup_without_a_shuffle(spark, roots, scratch):
 
     from revlens.operators.common import distinct_reviews
     from revlens.operators import text as X
-    from tests.compare import assert_same
 
     raw = Tables(spark, roots["odd"])
     table = f"reviews_by_id_{os.path.basename(scratch).replace('-', '_')}"
