@@ -1,9 +1,11 @@
-r"""Finding texts that are known licences, by a canonical digest.
+r"""Finding known licences in documents by canonical digests.
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright
 lines and spelling. A text is brought to a canonical form without these
 differences, and the digest of the whole form is joined to the digests of known
-licences. All of it is built-in column functions and one plain join.
+licences. The same lookup is made for every line of a text, as documents often
+name their licence in a line of its own. All of it is built-in column functions
+and plain joins.
 """
 
 from __future__ import annotations
@@ -12,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$"
-# Spellings that licences use for the same word.
+# Spellings that licences use for the same word, as whole or first words of a text without punctuation.
 EQUIVALENT = {
-    r"\blicence": "license", r"\bsub-licen[cs]e": "sublicense", r"\bnon-infringement\b": "noninfringement",
-    r"\bcopyright owner\b": "copyright holder", r"\bhttp:": "https:",
+    " licence": " license", " sub license": " sublicense", " sublicence": " sublicense",
+    " non infringement ": " noninfringement ", " copyright owner": " copyright holder", " http ": " https ",
 }
 
 MIT = """
@@ -42,35 +44,113 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.
 """
-KNOWN = [("MIT", MIT), ("MIT", f"MIT License\n{MIT}"), ("MIT", f"The MIT License (MIT)\n{MIT}"), ("ISC", ISC), ("ISC", f"ISC License\n{ISC}")]
-NOTICES = [("MIT", "Released under the MIT License."), ("ISC", "Released under the ISC License.")]
+BSD_2 = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
 
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
 
-def canonical_digest(text: Column) -> Column:
-    """SHA-256 of a text's canonical form; null for null and for texts without a letter or digit."""
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+BSD_3 = BSD_2.replace("\nTHIS SOFTWARE IS PROVIDED", """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED""")
+TEXTS = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3}
+
+# What notices call a licence; its own text may also start with one of these.
+NAMES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"],
+    **{
+        f"CC-{kind}-4.0": [f"CC {kind} 4.0", f"CC {kind} 4.0 License", f"Creative Commons {name} 4.0 International License"]
+        for kind, name in {
+            "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
+}
+SUBJECTS = ["", "This work is ", "This project is ", "This software is ", "This document is "]
+VERBS = ["licensed", "released", "distributed"]
+
+
+def _form(text: Column) -> Column:
+    """text in lower case without copyright lines and punctuation; line feeds stay."""
     form = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    return F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _digest(words: Column) -> Column:
+    """Digest of words divided by single spaces; null if there are none."""
+    form = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for spelling, usual in EQUIVALENT.items():
-        form = F.regexp_replace(form, spelling, usual)
-    form = F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
-    return F.when(F.length(form) > 0, F.sha2(form, 256))
+        form = F.replace(form, F.lit(spelling), F.lit(usual))
+    return F.when(F.length(form) > 2, F.sha2(form, 256))
+
+
+def canonical_digest(text: Column) -> Column:
+    """SHA-256 of a text's canonical form; null for null and for texts without a letter or digit."""
+    return _digest(F.regexp_replace(_form(text), r" *\n[ \n]*", " "))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the licences and notices that come with the library."""
-    return spark.createDataFrame(KNOWN + NOTICES, "license string, text string")
+    texts = [(key, heading + text) for key, text in TEXTS.items() for heading in ["", *(f"{n}\n" for n in NAMES[key])]]
+    notices = [
+        (key, f"{subject}{verb} under {the}{name}")
+        for key, names in NAMES.items() for name in names
+        for subject in SUBJECTS for verb in VERBS for the in ("", "the ")
+    ]
+    return spark.createDataFrame(texts + notices, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: id, digest and license, null unless the whole text is a known licence.
+    """Per document: id, digest, license and notices.
 
-    known has license and text; of licences with equal digests the first by name
-    counts. Null and blank texts have no digest. Repeated rows and rows without
-    an id are looked up like any other; an empty table gives an empty result.
+    license is the known licence that the whole text is, null if it is none;
+    notices are the known licences, in order, that single lines of it are. known
+    has license and text; of licences with equal digests the first by name
+    counts. Null and blank texts have no digest and no notices. Repeated rows
+    and rows without an id are looked up like any other; an empty table gives an
+    empty result.
     """
-    own = known is None
-    digests = (known_licenses(docs.sparkSession) if own else known).select("license", canonical_digest(F.col("text")).alias("digest")).groupBy("digest").agg(
+    texts = known_licenses(docs.sparkSession) if known is None else known
+    digests = texts.select("license", canonical_digest(F.col("text")).alias("digest")).groupBy("digest").agg(
         F.min("license").alias("license")
     )
-    found = docs.select(F.col(id_col), canonical_digest(F.col(text_col)).alias("digest"))
-    # The library's own list is a handful of rows; Spark judges the size of any other.
-    return found.join(F.broadcast(digests) if own else digests, "digest", "left").select(id_col, "digest", "license")
+    if known is None:  # a fixed list of short texts; Spark judges the size of any other
+        digests = F.broadcast(digests)
+    # Equal texts have equal notices, so these are gathered by text; only lines that are a notice leave their task.
+    text_key = F.sha2(F.col(text_col), 256).alias("text_key")
+    lines = docs.select(text_key, F.explode(F.split(_form(F.col(text_col)), "\n")).alias("line"))
+    notices = (
+        lines.select("text_key", _digest(F.col("line")).alias("digest"))
+        .join(digests, "digest")
+        .groupBy("text_key").agg(F.sort_array(F.collect_set("license")).alias("notices"))
+    )
+    return (
+        docs.select(F.col(id_col), text_key, canonical_digest(F.col(text_col)).alias("digest"))
+        .join(digests, "digest", "left")
+        .join(notices, "text_key", "left")
+        .select(id_col, "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+    )

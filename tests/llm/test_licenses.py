@@ -1,15 +1,29 @@
-from revlens.llm.licenses import ISC, MIT, scan_licenses
+from revlens.llm.licenses import BSD_2, BSD_3, ISC, MIT, scan_licenses
 
 
 def test_licences_are_found_despite_case_spelling_and_copyright_lines(spark):
     rows = [
         (1, "The MIT Licence (MIT)\n\nCopyright (c) 2020 A. Nobody\n" + MIT.replace("sublicense", "sub-licence").upper()),
         (2, ISC.replace(",", " ,").replace("\n", "\r\n")), (3, MIT + " But not on Sundays."), (4, None), (5, " \n"), (5, " \n"),
-        (None, "released under the MIT license"), (6, "x" * 200_000),
+        (None, "released under the MIT license"), (6, "x" * 200_000), (7, BSD_2), (8, BSD_3),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = scan_licenses(docs).collect()
     assert len(found) == len(rows)
-    assert {r.doc_id: r.license for r in found if r.license} == {1: "MIT", 2: "ISC", None: "MIT"}
+    assert {r.doc_id: r.license for r in found if r.license} == {
+        1: "MIT", 2: "ISC", None: "MIT", 7: "BSD-2-Clause", 8: "BSD-3-Clause"
+    }
     assert all(r.digest is None for r in found if r.doc_id in (4, 5))
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_are_found_in_lines_of_their_own(spark):
+    two = "Some text.\n  Released under the MIT Licence.\r\nMore text\nThis work is licensed under CC BY-NC 4.0!"
+    rows = [(1, two), (1, two), (None, two), (2, "It was released under the MIT License."), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = scan_licenses(docs).collect()
+    assert sorted((str(r.doc_id), r.notices) for r in found) == [
+        ("1", ["CC-BY-NC-4.0", "MIT"]), ("1", ["CC-BY-NC-4.0", "MIT"]), ("2", []), ("3", []), ("4", []), ("None", ["CC-BY-NC-4.0", "MIT"])
+    ]
+    known = spark.createDataFrame([("own", "Some text"), ("a", None)], "license string, text string")
+    assert {r.doc_id: r.notices for r in scan_licenses(docs, known).collect()}[1] == ["own"]
