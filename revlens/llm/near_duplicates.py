@@ -180,7 +180,8 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, tree_size: int = 4096)
         crowded = shared.where(F.col("members") > tree_size)
         if crowded.isEmpty():
             return found
-        rows = crowded.mapInPandas(cut, "fingerprint long, first_id long, mask long, shard long")
+        # Different cuts can lead to the same shard; its members count once.
+        rows = crowded.mapInPandas(cut, "fingerprint long, first_id long, mask long, shard long").distinct()
 
 
 def near_duplicates(
