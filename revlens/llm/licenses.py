@@ -1,7 +1,7 @@
 r"""Finding known licences in documents by canonical digests.
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright
-lines and spelling. A text is brought to a canonical form without these
+notices, list numbers and spelling. A text is brought to a canonical form without these
 differences, and the digest of the whole form is joined to the digests of known
 licences. The same lookup is made for every line of a text, as documents often
 name their licence in a line of its own. All of it is built-in column functions
@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# Sentences of a licence may also have a line that starts with "copyright" or "(c)"; a notice goes on with a sign or year.
+YEAR = r"[\[{<(]?(?:[0-9]{4}|yyyy|year)"
+COPYRIGHT_NOTICE = (
+    rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:copyright[ \t:]*(?:\(c\)|©|{YEAR}|[^\n]*all rights reserved)"
+    rf"|(?:\(c\)|©)[ \t]*(?:copyright|{YEAR})|all rights reserved[^\p{{L}}\p{{N}}\n]*$)[^\n]*$"
+)
+# Numbers of list items follow a blank line or the end of a clause, wherever lines break.
+ITEM_NUMBER = r"(\A\s*+|[.:;,*]\s++|\band\s++|\n[ \t\r]*+\n\s*+)\(?(?:[0-9]{1,2}|[a-z])[.)][ \t]+"
 # Spellings that licences use for the same word, as whole or first words of a text without punctuation.
 EQUIVALENT = {
     " licence": " license", " sub license": " sublicense", " sublicence": " sublicense",
@@ -95,8 +102,8 @@ VERBS = ["licensed", "released", "distributed"]
 
 
 def _form(text: Column) -> Column:
-    """text in lower case without copyright lines and punctuation; line feeds stay."""
-    form = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    """text in lower case without copyright notices, item numbers and punctuation; line feeds stay."""
+    form = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_NOTICE, ""), ITEM_NUMBER, "$1")
     return F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
 
 

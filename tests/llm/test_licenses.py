@@ -1,4 +1,7 @@
-from revlens.llm.licenses import BSD_2, BSD_3, ISC, MIT, scan_licenses
+import re
+import textwrap
+
+from revlens.llm.licenses import BSD_2, BSD_3, ISC, MIT, TEXTS, scan_licenses
 
 
 def test_licences_are_found_despite_case_spelling_and_copyright_lines(spark):
@@ -27,3 +30,15 @@ def test_notices_are_found_in_lines_of_their_own(spark):
     ]
     known = spark.createDataFrame([("own", "Some text"), ("a", None)], "license string, text string")
     assert {r.doc_id: r.notices for r in scan_licenses(docs, known).collect()}[1] == ["own"]
+
+
+def test_licences_are_found_however_lines_break_and_lists_are_marked(spark):
+    heads = ["Copyright (c) 2020, A. Nobody\nAll rights reserved.\n\n", "/* © 2020 A. Nobody */\n", "Copyright 2019-2021 A. Nobody\n\n"]
+    rows = []
+    for name, text in TEXTS.items():
+        for width in range(50, 100):
+            wrapped = "\n\n".join(textwrap.fill(part, width) for part in text.strip().split("\n\n"))
+            for mark in (r"\1. ", "* ", r"(\1) ", "  - "):
+                rows.append((name, heads[width % 3] + re.sub(r"(?m)^(\d)\. ", mark, wrapped)))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and all(r.license == r.doc_id for r in found)
