@@ -10,17 +10,24 @@ and plain joins.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sentences of a licence may also have a line that starts with "copyright" or "(c)"; a notice goes on with a sign or year.
 YEAR = r"[\[{<(]?(?:[0-9]{4}|yyyy|year)"
 COPYRIGHT_NOTICE = (
-    rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:copyright[ \t:]*(?:\(c\)|©|{YEAR}|[^\n]*all rights reserved)"
+    rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*+(?:copyright[ \t:]*(?:\(c\)|©|{YEAR}|[^\n]*all rights reserved)"
     rf"|(?:\(c\)|©)[ \t]*(?:copyright|{YEAR})|all rights reserved[^\p{{L}}\p{{N}}\n]*$)[^\n]*$"
 )
 # Numbers of list items follow a blank line or the end of a clause, wherever lines break.
-ITEM_NUMBER = r"(\A\s*+|[.:;,*]\s++|\band\s++|\n[ \t\r]*+\n\s*+)\(?(?:[0-9]{1,2}|[a-z])[.)][ \t]+"
+ITEM_NUMBER = (
+    r"\(?\b(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
+    r"(?<=(?:\A\s{0,40}|(?:[.:;,*]|\band|\n[ \t\r]{0,9}\n)\s{1,40})\(?[0-9a-z]{1,2}[.)])"
+)
 # Spellings that licences use for the same word, as whole or first words of a text without punctuation.
 EQUIVALENT = {
     " licence": " license", " sub license": " sublicense", " sublicence": " sublicense",
@@ -97,13 +104,28 @@ NAMES = {
         }.items()
     },
 }
+# Copies of a long licence often lack what stands around its terms: these patterns match parts that may be missing.
+OPTIONAL_PARTS = [
+    r"(?s)(?<=END OF TERMS AND CONDITIONS).*", r"(?s)\s*END OF TERMS AND CONDITIONS.*", r"(?s)\n *Exhibit B - .*",
+    r"(?s)\n *Copyright \[yyyy\].*",
+    r"(?s)\A.*?=\n(?=\s*Creative Commons Attribution)|\n=+\n\s*Creative Commons is not a party.*",
+    r"(?s)\A.*?=\n(?=\s*Creative Commons Attribution)", r"(?s)\n=+\n\s*Creative Commons is not a party.*",
+]
+# Wordings of earlier and later copies, each as patterns and what they say instead.
+FSF_ADDRESS = r"51 Franklin Street, Fifth Floor,\s+Boston, MA 02110-1301,? USA"
+EDITIONS = [
+    {}, {FSF_ADDRESS: "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"}, {FSF_ADDRESS: "675 Mass Ave, Cambridge, MA 02139, USA"},
+    {rf"write to the Free Software\s+Foundation, Inc.,\s+{FSF_ADDRESS}": "see https://www.gnu.org/licenses/",
+     FSF_ADDRESS: "https://fsf.org/", "Ty Coon": "Moe Ghoul"},
+]
+NAMES_OF_OTHERS = [{}, {"GNU Lesser": "GNU Library"}, {"licenses/why-not-lgpl": "philosophy/why-not-lgpl"}]
 SUBJECTS = ["", "This work is ", "This project is ", "This software is ", "This document is "]
 VERBS = ["licensed", "released", "distributed"]
 
 
 def _form(text: Column) -> Column:
     """text in lower case without copyright notices, item numbers and punctuation; line feeds stay."""
-    form = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_NOTICE, ""), ITEM_NUMBER, "$1")
+    form = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_NOTICE, ""), ITEM_NUMBER, "")
     return F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
 
 
@@ -120,6 +142,22 @@ def canonical_digest(text: Column) -> Column:
     return _digest(F.regexp_replace(_form(text), r" *\n[ \n]*", " "))
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """(license, text) of the licences kept as files, in the extents and wordings that copies have."""
+    found = []
+    for file in (files("revlens.llm") / "license_texts").iterdir():
+        whole = file.read_text(encoding="utf-8")
+        worded = set()
+        for edition, names in product(EDITIONS, NAMES_OF_OTHERS):
+            text = whole
+            for pattern, instead in (edition | names).items():
+                text = re.sub(pattern, instead, text, flags=re.IGNORECASE)
+            worded.add(text)
+        extents = worded | {re.sub(part, "", text) for text in worded for part in OPTIONAL_PARTS}
+        found += [(file.name.removesuffix(".txt"), text) for text in sorted(extents)]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the licences and notices that come with the library."""
     texts = [(key, heading + text) for key, text in TEXTS.items() for heading in ["", *(f"{n}\n" for n in NAMES[key])]]
@@ -128,13 +166,14 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for key, names in NAMES.items() for name in names
         for subject in SUBJECTS for verb in VERBS for the in ("", "the ")
     ]
-    return spark.createDataFrame(texts + notices, "license string, text string")
+    return spark.createDataFrame(texts + long_texts() + notices, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, digest, license and notices.
 
-    license is the known licence that the whole text is, null if it is none;
+    license is the known licence that the whole text is, null if it is none (of
+    AGPL-3.0 and the CC licences with NC or ND only notices are known);
     notices are the known licences, in order, that single lines of it are. known
     has license and text; of licences with equal digests the first by name
     counts. Null and blank texts have no digest and no notices. Repeated rows

@@ -1,7 +1,7 @@
 import re
 import textwrap
 
-from revlens.llm.licenses import BSD_2, BSD_3, ISC, MIT, TEXTS, scan_licenses
+from revlens.llm.licenses import BSD_2, BSD_3, ISC, MIT, TEXTS, long_texts, scan_licenses
 
 
 def test_licences_are_found_despite_case_spelling_and_copyright_lines(spark):
@@ -42,3 +42,14 @@ def test_licences_are_found_however_lines_break_and_lists_are_marked(spark):
                 rows.append((name, heads[width % 3] + re.sub(r"(?m)^(\d)\. ", mark, wrapped)))
     found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert len(found) == len(rows) and all(r.license == r.doc_id for r in found)
+
+
+def test_long_licences_are_found_whole_and_without_their_appendix(spark):
+    whole = {name: max((text for other, text in long_texts() if other == name), key=len) for name, _ in long_texts()}
+    assert set(whole) == {"Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0"}
+    wrap = lambda part: part if "Copyright (C)" in part else textwrap.fill(part, 90)  # notices keep their line
+    rows = [(name, "\n\n".join(map(wrap, text.split("\n\n")))) for name, text in whole.items()]
+    rows += [(name, whole[name].split("END OF TERMS AND CONDITIONS")[0]) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    rows.append((None, whole["GPL-3.0"][:20_000]))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and [r.doc_id for r in found if r.license != r.doc_id] == []
