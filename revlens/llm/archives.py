@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 VERSION_1 = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for URLs
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+GZIP, PIECE = b"\x1f\x8b", 1 << 16
 RECORD = (
     "record_id string, record_type string, target_uri string, date string, ip string, content_type string, "
     "http_header binary, payload binary, payload_bytes long, payload_digest string"
@@ -41,6 +42,22 @@ def iso_date(stamp: str) -> str:
     return f"{year}-{rest[0:2]}-{rest[2:4]}T{rest[4:6]}:{rest[6:8]}:{rest[8:10]}Z"
 
 
+def decompressed(archive: bytes) -> bytes:
+    """What all gzip members of an archive hold, as far as they go; an archive that isn't gzipped stays as it is."""
+    if not archive.startswith(GZIP):
+        return archive
+    parts, at = [], 0
+    while archive.startswith(GZIP, at):
+        member = zlib.decompressobj(wbits=31)
+        while at < len(archive) and not member.eof:
+            piece = archive[at : at + PIECE]  # so that what follows a member is never copied as a whole
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        while archive.startswith(b"\0", at):
+            at += 1
+    return b"".join(parts)
+
+
 def arc_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, header fields, content) of each record after the version block.
 
@@ -84,17 +101,17 @@ def to_warc_record(archive_name: str, offset: int, fields: dict[str, str], conte
 
 
 def convert_arc(archives: DataFrame, name_col: str = "path", content_col: str = "content") -> DataFrame:
-    """All records of ARC files, as given by Spark's binaryFile source, with the columns of RECORD.
+    """All records of ARC files, plain or gzipped, as given by Spark's binaryFile source, with the columns of RECORD.
 
-    Record ids derive from the archive's name and the record's place in it, so
-    that a repeated run gives the same. Null or empty archives have no records.
+    Record ids derive from the archive's name and the record's place in its
+    plain form, so that a repeated run gives the same. Null or empty archives have no records.
     """
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in RECORD.split(", ")]
         for batch in batches:
             for name, archive in zip(batch["name"], batch["content"]):
-                records = [to_warc_record(name or "", *record) for record in arc_records(archive or b"")]
+                records = [to_warc_record(name or "", *record) for record in arc_records(decompressed(archive or b""))]
                 yield pd.DataFrame(records, columns=names)
 
     return archives.select(F.col(name_col).alias("name"), F.col(content_col).alias("content")).mapInPandas(convert, RECORD)
@@ -154,8 +171,8 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def warc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers with lower-case names, content) of each record of a gzipped WARC file."""
-    at, data = 0, zlib.decompress(archive, wbits=47) if archive else b""
+    """(headers with lower-case names, content) of each record of a WARC file, plain or gzipped."""
+    at, data = 0, decompressed(archive)
     while (header_end := data.find(b"\r\n\r\n", at)) >= 0:
         lines = data[at:header_end].decode().split("\r\n")[1:]
         headers = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
@@ -181,7 +198,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for archive in (content for batch in batches for content in batch["content"]):
             rows = []
             for headers, content in warc_records(archive):
-                http_end = content.find(b"\r\n\r\n") + 4 if headers["content-type"].startswith("application/http") else 0
+                http_end = content.find(b"\r\n\r\n") + 4 if headers.get("content-type", "").startswith("application/http") else 0
                 http, payload = content[:http_end].decode("latin-1"), content[http_end:]
                 size, digest = len(payload), sha1_base32(payload)
                 if headers["warc-type"] == "revisit":
@@ -189,7 +206,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     size = int(declared[1]) if declared else None
                     digest = headers["warc-payload-digest"].removeprefix("sha1:")
                 rows.append((
-                    headers["warc-record-id"], headers["warc-type"], headers["warc-target-uri"], headers["warc-date"],
+                    headers["warc-record-id"], headers["warc-type"], headers.get("warc-target-uri"), headers["warc-date"],
                     headers.get("warc-refers-to"), http, size, digest,
                 ))
             yield pd.DataFrame(rows, columns=[field.split()[0] for field in schema.split(", ")])

@@ -1,5 +1,6 @@
 """Vector search, chat formatting and archive conversion on small made-up rows."""
 
+import gzip
 import math
 
 import numpy as np
@@ -99,3 +100,17 @@ def test_version_block_names_the_fields_and_dates_may_be_short():
         (_, fields, content), = arc_records(arc(version, ("http://a", b"x\ny")))
         assert (fields["URL"], fields["Archive-date"], content) == ("http://a", "19961104142103", b"x\ny")
     assert [iso_date(s) for s in ("1996", "199609", "")] == ["1996-01-01T00:00:00Z", "1996-09-01T00:00:00Z", "0000-01-01T00:00:00Z"]
+
+
+def test_archives_gzipped_record_by_record_are_read_whole(spark, scratch):
+    start, *records = arc(1, *((f"http://a/{i}", http(b"%d" % i * 40_000)) for i in range(5))).split(b"\nhttp://a/")
+    members = gzip.compress(start) + b"".join(gzip.compress(b"\nhttp://a/" + record) for record in records)
+    converted = convert_arc(spark.createDataFrame([("a.arc.gz", members)], "path string, content binary")).collect()
+    assert [(r.target_uri, r.payload_bytes) for r in converted] == [(f"http://a/{i}", 40_000) for i in range(5)]
+
+    record = "WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <%d>\r\nWARC-Date: 2001-01-01T00:00:00Z\r\n%sContent-Length: 2\r\n\r\nok\r\n\r\n"
+    heads = [("warcinfo", 0, ""), ("resource", 1, "WARC-Target-URI: dns:a\r\n"), ("resource", 2, "WARC-Target-URI: dns:b\r\n")]
+    with open(f"{scratch}/made-up.warc.gz", "wb") as file:
+        file.write(b"".join(gzip.compress((record % head).encode()) for head in heads))
+    found = read_warc(spark, f"{scratch}/made-up.warc.gz").collect()
+    assert [(r.record_id, r.target_uri, r.payload_bytes) for r in found] == [("<0>", None, 2), ("<1>", "dns:a", 2), ("<2>", "dns:b", 2)]
