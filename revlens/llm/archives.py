@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 VERSION_1 = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for URLs
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+HEADER_LIKE = re.compile(rb"\n(?=[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9]+\r?\n)")
 GZIP, PIECE = b"\x1f\x8b", 1 << 16
 RECORD = (
     "record_id string, record_type string, target_uri string, date string, ip string, content_type string, "
@@ -58,29 +59,47 @@ def decompressed(archive: bytes) -> bytes:
     return b"".join(parts)
 
 
+def header_values(archive: bytes, at: int, fields: list[str]) -> list[str] | None:
+    """The values of the header line at a place, the last being the content's length; None if it can't be read."""
+    line_end = archive.find(b"\n", at)
+    line = archive[at : max(line_end, at)].decode("utf-8", "replace")
+    values = line.rstrip("\r").rsplit(" ", len(fields) - 1)
+    is_version = line.startswith("filedesc://")
+    if is_version:
+        values = line.split()
+    return values if values and values[-1].isdecimal() and (is_version or len(values) == len(fields)) else None
+
+
+def next_header(archive: bytes, at: int, fields: list[str]) -> int:
+    """Where the next line after a place starts that is a header beyond doubt, with a URL and a date; or the archive's end."""
+    for found in HEADER_LIKE.finditer(archive, at):
+        values = header_values(archive, found.end(), fields)
+        if values and re.fullmatch("[0-9]{4,14}", dict(zip(fields, values)).get("Archive-date", "")):
+            return found.end()
+    return len(archive)
+
+
 def arc_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, header fields, content) of each record after the version block.
 
-    A header line that can't be read ends the records: everything from there on
-    is one last record without fields. A content cut off by the file's end is
-    given as far as it goes.
+    Where a header line can't be read, all bytes up to the next one that can are
+    a record without fields. A content cut off by the file's end is given as far
+    as it goes.
     """
     fields, at = VERSION_1, 0
     while at < len(archive):
         if archive[at : at + 1] == b"\n":
             at += 1
             continue
-        line_end = archive.find(b"\n", at)
-        values = archive[at : max(line_end, at)].decode("utf-8", "replace").rstrip("\r").rsplit(" ", len(fields) - 1)
-        is_version = archive.startswith(b"filedesc://", at)
-        if is_version:
-            values = values[0].split(" ")[:1] + archive[at:line_end].decode("utf-8", "replace").split()[1:]
-        if line_end < 0 or not values[-1].isdecimal() or not (is_version or len(values) == len(fields)):
-            yield at, {}, archive[at:]
-            return
-        start = line_end + 1
+        values = header_values(archive, at, fields)
+        if values is None:
+            following = next_header(archive, at, fields)
+            yield at, {}, archive[at:following].removesuffix(b"\n") if following < len(archive) else archive[at:]
+            at = following
+            continue
+        start = archive.find(b"\n", at) + 1
         content = archive[start : start + int(values[-1])]
-        if is_version:
+        if archive.startswith(b"filedesc://", at):
             named = content.split(b"\n")[1:2]
             fields = named[0].decode("utf-8", "replace").split() if named and named[0] else VERSION_1
         else:

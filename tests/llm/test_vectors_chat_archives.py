@@ -114,3 +114,16 @@ def test_archives_gzipped_record_by_record_are_read_whole(spark, scratch):
         file.write(b"".join(gzip.compress((record % head).encode()) for head in heads))
     found = read_warc(spark, f"{scratch}/made-up.warc.gz").collect()
     assert [(r.record_id, r.target_uri, r.payload_bytes) for r in found] == [("<0>", None, 2), ("<1>", "dns:a", 2), ("<2>", "dns:b", 2)]
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_records_after_an_unreadable_header_or_a_wrong_length_are_found(version):
+    body = http(b"<p>\nsee: 7\nhttp://a/ 12\n</p>")
+    whole = arc(version, *((f"http://a/{i}", body) for i in range(5)))
+    damaged = whole.replace(b"\nhttp://a/1 127.0.0.1", b"\nhttp://a/1_127.0.0.1_", 1)  # deliberately damaged for this test
+    damaged = damaged.replace(b"%d\nHTTP" % len(body), b"no-length\nHTTP", 2).replace(b"no-length", b"%d" % len(body), 1)
+    at = damaged.index(b"http://a/3")
+    damaged = damaged[:at] + damaged[at:].replace(b" %d\nHTTP" % len(body), b" 9\nHTTP", 1)
+    found = list(arc_records(damaged))
+    assert [fields.get("URL") for _, fields, _ in found] == ["http://a/0", None, "http://a/2", "http://a/3", None, "http://a/4"]
+    assert found[1][2].endswith(body) and found[3][2] + found[4][2] == body and found[5][2] == body
