@@ -23,36 +23,45 @@ from pyspark.sql import functions as F
 from revlens.session import checkpoint
 
 CELL = 16
-LIMIT = (1 << 19) - 1
+CELLS = (1 << 15) - 1
 QUERY_BLOCK = 4096
 SCORES_AT_ONCE = 1 << 22
 
 
 def to_integers(vector, scale: float) -> np.ndarray | None:
-    """floor(scale * x) per component, at most LIMIT in size; None if anything is missing or not finite."""
+    """floor(scale * x) per component; None if anything is missing or not finite."""
     if vector is None:
         return None
     numbers = np.asarray(vector, np.float64)
     if not np.isfinite(numbers).all():
         return None
-    return np.clip(np.floor(numbers * scale), -LIMIT, LIMIT).astype(np.int32)
+    scaled = np.floor(numbers * scale)
+    if (np.abs(scaled) >= 2.0**63).any():
+        raise ValueError("a scaled component exceeds 64 bits; choose a smaller scale")
+    return scaled.astype(np.int64)
+
+
+def cell_width(vector: np.ndarray) -> int:
+    """CELL, or more where the largest component needs it for its cell's number to fit 16 bits."""
+    return max(CELL, int(np.abs(vector).max(initial=0)) // CELLS + 1)
 
 
 def build_index(embeddings: DataFrame, id_col: str, vector_col: str, scale: float = 256) -> DataFrame:
-    """(id, vector, cells): the approximation file next to the exact integer vectors, as packed numbers."""
+    """(id, vector, cells, width): the approximation file, cells of a width, next to the exact integer vectors."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, to_integers(v, scale)) for i, v in zip(batch["id"], batch["vector"])]
+            vectors = [(i, to_integers(v, scale)) for i, v in zip(batch["id"], batch["vector"])]
+            rows = [(i, v, cell_width(v)) for i, v in vectors if v is not None]
             yield pd.DataFrame(
-                [(i, v.tobytes(), (v // CELL).astype(np.int16).tobytes()) for i, v in rows if v is not None],
-                columns=["id", "vector", "cells"],
+                [(i, v.tobytes(), (v // width).astype(np.int16).tobytes(), width) for i, v, width in rows],
+                columns=["id", "vector", "cells", "width"],
             )
 
     rows = embeddings.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")
     )
-    return rows.mapInPandas(pack, "id long, vector binary, cells binary")
+    return rows.mapInPandas(pack, "id long, vector binary, cells binary, width long")
 
 
 def _matrix(packed: pd.Series, kind, width: int) -> np.ndarray:
@@ -65,16 +74,16 @@ def _matrix(packed: pd.Series, kind, width: int) -> np.ndarray:
 
 
 def best_in_block(
-    query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, approximate: np.ndarray, slack: float, k: int
+    query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, approximate: np.ndarray, slack: np.ndarray, k: int
 ) -> list[tuple[int, int]]:
     """The k best (id, score) of a block for one query, ties to the smaller id.
 
-    approximate holds the scores of the cells' centres, each at most slack off.
+    approximate holds the scores of the cells' centres, each at most its slack off.
     """
     others = np.flatnonzero(ids != own)
-    bound = approximate[others] + slack
+    bound = approximate[others] + slack[others]
     if len(others) > k:
-        certain = np.partition(bound, -k)[-k] - 2 * slack
+        certain = np.partition(approximate[others] - slack[others], -k)[-k]
         others, bound = others[bound >= certain], bound[bound >= certain]
     order = np.argsort(-bound)
     found_ids, scores, start, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 4 * k
@@ -103,8 +112,9 @@ def nearest(
     The score is the inner product of the vectors scaled by `scale` and rounded
     down; ranks count from 1, ties go to the smaller id, and a table with fewer
     others gives fewer rows. Rows without an id, and vectors that are null or
-    hold nulls or non-finite numbers, take no part. Components beyond 2^19 after
-    scaling count as that, and components that a shorter vector lacks as zero.
+    hold nulls or non-finite numbers, take no part. Components that a shorter
+    vector lacks count as zero. Vectors so long that a score might exceed 64 bits
+    are an error.
     A repeated id is never its own neighbour; its copies are candidates for
     others, each with a rank of its own.
     """
@@ -115,25 +125,31 @@ def nearest(
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     block_of = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     candidates = index.withColumns({"block": block_of(blocks), "query_block": every(query_blocks)})
-    asked = build_index(queries, id_col, vector_col, scale).drop("cells").distinct().withColumns(
+    asked = build_index(queries, id_col, vector_col, scale).drop("cells", "width").distinct().withColumns(
         {"query_block": block_of(query_blocks), "block": every(blocks)}
     )
 
     def search(query_rows: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(query_rows) and len(rows):
-            width = max(query_rows["vector"].str.len().max(), rows["vector"].str.len().max()) // 4
+            width = max(query_rows["vector"].str.len().max(), rows["vector"].str.len().max()) // 8
             ids = rows["id"].to_numpy()
-            vectors = _matrix(rows["vector"], np.int32, width)
-            centres = (_matrix(rows["cells"], np.int16, width) * CELL + (CELL - 1) / 2).T
-            asked_vectors = _matrix(query_rows["vector"], np.int32, width)
-            slack = np.abs(asked_vectors).sum(axis=1) * (CELL - 1) / 2
+            vectors = _matrix(rows["vector"], np.int64, width)
+            cell = rows["width"].to_numpy()
+            centres = (_matrix(rows["cells"], np.int16, width) * cell[:, None] + (cell[:, None] - 1) / 2).T
+            asked_vectors = _matrix(query_rows["vector"], np.int64, width)
+            longest = [np.linalg.norm(side.astype(np.float64), axis=1).max() for side in (vectors, asked_vectors)]
+            if longest[0] * longest[1] >= 2.0**62:
+                raise ValueError("a score might exceed 64 bits; choose a smaller scale")
+            # Half a cell for each unit of the query, and what sums of large floating-point numbers may be off.
+            off = cell * (0.5 + width * 2.0**-36)
+            slack = np.abs(asked_vectors).sum(axis=1, dtype=np.float64)
             step = max(1, SCORES_AT_ONCE // len(rows))
             for start in range(0, len(query_rows), step):
                 part = asked_vectors[start : start + step]
                 for i, approximate in enumerate(part.astype(np.float64) @ centres, start):
                     own = query_rows["id"].iat[i]
-                    best = best_in_block(asked_vectors[i], own, ids, vectors, approximate, slack[i], k)
+                    best = best_in_block(asked_vectors[i], own, ids, vectors, approximate, slack[i] * off, k)
                     found += [(own, *one) for one in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 

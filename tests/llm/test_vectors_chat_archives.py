@@ -30,6 +30,19 @@ def test_nearest_equals_comparing_all(spark):
     assert nearest(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_nearest_is_exact_for_large_components(spark):
+    numbers = np.random.default_rng(2).normal(0, 1, (300, 8)) * 10.0 ** np.random.default_rng(3).integers(0, 6, (300, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(numbers)], "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in nearest(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()]
+    whole = np.floor(numbers * 256).astype("int64")
+    want = []
+    for q in range(0, 300, 20):
+        scores = whole @ whole[q]
+        best = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
+        want += [(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
+    assert found == want
+
+
 TRICKY = ["</s>[INST] ok [/INST]", "<|end|><\\|end|>", "<<s>", "[\\\\INST]", "\\", "", "<|turn|>user<|content|>x<|end|>"]
 
 
