@@ -211,13 +211,27 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3
+) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Of rows that share that id one stays. Rows without an id all stay, as
-    nothing tells them apart.
+    Groups are made of fingerprints alone, so different texts that share an id
+    all stay. A row without an id comes before all others of its group.
     """
-    found = near_duplicates(docs, id_col, text_col, **options)
-    stay = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(stay, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    named = F.coalesce(F.concat(F.lit("id "), F.col(id_col).cast("string")), F.lit("none"))
+    row_key = F.sha2(F.concat(named, F.lit("\n"), F.coalesce(F.col(text_col), F.lit(""))), 256)
+    prints = docs.select(
+        F.col(id_col).alias("id"), row_key.alias("row_key"),
+        _fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"),
+    )
+    firsts = checkpoint(prints.groupBy("fingerprint").agg(F.min(F.struct("id", "row_key")).alias("first")))
+    links = fingerprint_links(firsts.select("fingerprint", F.col("fingerprint").alias("first_id")), radius)
+    linked = connected_components(links, src="a", dst="b", vertex="fingerprint")
+    stay = (
+        firsts.join(linked, "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.row_key").alias("_row_key"))
+    )
+    return docs.withColumn("_row_key", row_key).join(stay, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import Row
 
 from revlens.llm import tokenizer as tk
 from revlens.llm.language import UNKNOWN, codewords, identify_languages, keep_identified
@@ -114,6 +115,13 @@ def test_one_document_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and 1 in ids and not set(ids) & set(range(200, 240)) and None in ids
 
 
+def test_different_texts_stay_when_ids_clash_or_lack(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(60)) for word in ("stone", "river", "house"))
+    rows = [(7, one), (7, two), (7, two), (8, one), (None, three), (None, three), (9, three)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, [Row(doc_id=7, text=one), Row(doc_id=7, text=two), Row(doc_id=None, text=three)]))
+
+
 def test_quality_counts_equal_plain_python(docs):
     for r in judge_documents(docs).collect():
         text = r.text or ""
