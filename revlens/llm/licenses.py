@@ -26,7 +26,7 @@ COPYRIGHT_NOTICE = (
 # Numbers of list items follow a blank line or the end of a clause, wherever lines break.
 ITEM_NUMBER = (
     r"\(?\b(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
-    r"(?<=(?:\A\s{0,40}|(?:[.:;,*]|\band|\n[ \t\r]{0,9}\n)\s{1,40})\(?[0-9a-z]{1,2}[.)])"
+    r"(?<=(?:(?:\A|\n[ \t\r]{0,9}\n)\s{0,40}|(?:[.:;,*]|\band)\s{1,40})\(?[0-9a-z]{1,2}[.)])"
 )
 # Spellings that licences use for the same word, as whole or first words of a text without punctuation.
 EQUIVALENT = {
