@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.centroids import cluster_vectors
 from revlens.llm.language import identify_languages
 from revlens.llm.licenses import scan_licenses
 from revlens.llm.mixture import mix_sources
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.quality import judge_documents
+from revlens.llm.repeated_lines import drop_repeated_lines
 from revlens.llm.shards import shard_documents
 from revlens.llm.tokenizer import tokenize_documents
 from revlens.llm.vector_search import nearest
@@ -71,3 +73,15 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mix_sources(_documents(spark, root))
+
+
+def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, as a digest."""
+    cleaned = drop_repeated_lines(_documents(spark, root), min_documents=10, keep_first=False)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector, with the clusters' inertia."""
+    return cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
