@@ -9,13 +9,15 @@ that it expands to. Turns are joined by control strings:
 
 Control strings inside a role or a text, and those of other common templates,
 get a backslash after their first character, one more if there are some already,
-so that they can't be mistaken and can be restored.
+so that they can't be mistaken and can be restored. Neighbouring text parts are
+escaped as one text, as a control string may be spread over them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,11 +48,14 @@ class PartFlattener:
     def __init__(self):
         self.attachments: list[dict] = []
 
-    def visit(self, part: dict) -> str:
-        return getattr(self, f"visit_{part['type'] or 'text'}", self.visit_document)(part)
-
-    def visit_text(self, part: dict) -> str:
-        return escape(part["text"] or "")
+    def flatten(self, parts: Iterable[dict]) -> str:
+        pieces = []
+        for kind, run in groupby(parts, key=lambda part: part["type"] or "text"):
+            if kind == "text":
+                pieces.append(escape("".join(part["text"] or "" for part in run)))
+            else:
+                pieces += map(getattr(self, f"visit_{kind}", self.visit_document), run)
+        return "".join(pieces)
 
     def visit_image(self, part: dict) -> str:
         return self._placeholder("image", part)
@@ -75,7 +80,7 @@ def format_turns(turns: Iterable[dict], learned_role: str = "assistant") -> dict
     for turn in turns:
         head = TURN + escape(turn["role"] or "") + CONTENT
         parts = turn["parts"]
-        content = "".join(map(flattener.visit, parts if parts is not None else ()))
+        content = flattener.flatten(parts if parts is not None else ())
         start = length + len(head)
         if turn["role"] == learned_role:
             spans.append({"start": start, "end": start + len(content)})
@@ -106,8 +111,8 @@ def format_conversations(turns: DataFrame, conversation_col: str = "conv_id", le
     of PART_TYPE). Loss spans are in characters and cover the contents of
     learned_role. Null roles, parts and texts count as empty, parts of an unknown
     type as documents, and missing units as one. Turns with the same number are
-    ordered by role and content, repeated rows stay repeated, rows without an id
-    form one conversation, and an empty table gives an empty result.
+    ordered by role and content, repeated rows stay repeated, each row without an id
+    is a conversation of its own, and an empty table gives an empty result.
     """
 
     @F.pandas_udf(
@@ -121,7 +126,8 @@ def format_conversations(turns: DataFrame, conversation_col: str = "conv_id", le
         )
 
     one_turn = F.struct("turn", "role", F.col("parts").cast(f"array<{PART_TYPE}>").alias("parts"))
-    whole = turns.groupBy(conversation_col).agg(F.sort_array(F.collect_list(one_turn)).alias("turns"))
+    apart = F.when(F.col(conversation_col).isNull(), F.monotonically_increasing_id()).alias("_apart")
+    whole = turns.groupBy(conversation_col, apart).agg(F.sort_array(F.collect_list(one_turn)).alias("turns"))
     return whole.select(conversation_col, render("turns").alias("out")).select(conversation_col, "out.*")
 
 

@@ -97,14 +97,15 @@ class LanguageModel:
         return self.languages[first], float(chance[first]), bool(chance[first] - second < tie)
 
 
-def _sample(labelled: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
-    """About per_language rows of each language, chosen by a hash of the id.
+def _sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int) -> DataFrame:
+    """About per_language rows of each language, chosen by a hash of the id, or of the text where there is none.
 
     The table of sizes has a row per language, as the model does, so it is
     broadcast: rows outside the sample are dropped where they are read.
     """
     sizes = labelled.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_n"))
-    chance = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    named = F.coalesce(F.col(id_col).cast("string"), F.col(text_col))
+    chance = F.pmod(F.xxhash64(named, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return labelled.join(F.broadcast(sizes), lang_col).where(chance * F.col("_n") < per_language).drop("_n")
 
 
@@ -116,7 +117,7 @@ def fit_languages(
     sample_per_language: int = 2000,
 ) -> LanguageModel:
     """Learn from the rows with a language; without any, the model predicts UNKNOWN only."""
-    sample = _sample(docs.where(F.col(lang_col).isNotNull()), id_col, lang_col, sample_per_language).select(
+    sample = _sample(docs.where(F.col(lang_col).isNotNull()), id_col, text_col, lang_col, sample_per_language).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
 
@@ -199,11 +200,17 @@ def identify_languages(
     )
 
 
-def keep_identified(docs: DataFrame, lang_col: str = "lang", **options) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", **options
+) -> DataFrame:
     """The documents with a recognisable language, which replaces a missing label.
 
-    Documents without a letter and ambiguous ones are dropped.
+    Documents that are ambiguous or have no letter (null and empty texts among them)
+    are dropped. Repeated rows stay repeated, columns keep their values whatever
+    their names, and an empty table gives an empty result.
     """
-    found = identify_languages(docs, lang_col=lang_col, **options)
+    whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.struct("*").alias("document"))
+    found = identify_languages(whole, "id", "text", "lang", **options)
     sure = found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous"))
-    return sure.withColumn(lang_col, F.coalesce(F.col(lang_col), F.col("lang_pred"))).select(*docs.columns)
+    filled = F.coalesce("lang", "lang_pred").alias(lang_col)
+    return sure.select(*[filled if name == lang_col else F.col("document")[name].alias(name) for name in docs.columns])

@@ -190,20 +190,20 @@ def near_duplicates(
     """Per document: id, fingerprint (16 hex digits) and component_id, the smallest id of its group.
 
     Null, empty and blank texts have fingerprint zero and are linked like any
-    other. Rows that share an id count as one document in the grouping. Rows
-    without an id join the group of their text and never name it; a group of
-    such rows only has a null component_id. Other columns are ignored, and an
+    other. Rows are linked by their fingerprints alone: rows that share an id may
+    lie in different groups, and rows without an id link others but never name a
+    group; a group of such rows only has a null component_id. Other columns are ignored, and an
     empty table gives an empty result.
     """
     prints = checkpoint(
         docs.select(F.col(id_col).alias("id"), _fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"))
     )
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    links = fingerprint_links(distinct.where(F.col("first_id").isNotNull()), radius)
-    linked = connected_components(links, src="a", dst="b", vertex="first_id")
-    groups = distinct.join(linked, "first_id", "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id")
-    )
+    links = fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("first_id")), radius)
+    linked = connected_components(links, src="a", dst="b", vertex="fingerprint")
+    labelled = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint", "left").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
@@ -234,4 +234,5 @@ def drop_near_duplicates(
         .agg(F.min("first").alias("first"))
         .select(F.col("first.row_key").alias("_row_key"))
     )
-    return docs.withColumn("_row_key", row_key).join(stay, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    whole = docs.select(row_key.alias("_row_key"), F.struct("*").alias("document"))
+    return whole.join(stay, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select("document.*")

@@ -116,10 +116,14 @@ def judge_documents(
 def keep_clean(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars", **rules) -> DataFrame:
     """The documents that pass, with their failing lines removed.
 
-    length_col, if the table has it, is set to the cleaned text's characters.
+    length_col, if the table has it, is set to the cleaned text's characters. Null
+    and empty texts are too short to pass, repeated rows stay repeated, other columns
+    keep their values whatever their names, and an empty table gives an empty result.
     """
-    names = docs.columns
-    judged = judge_documents(docs, text_col, **rules).where("kept").withColumn(text_col, F.col("cleaned_text"))
-    if length_col in names:
-        judged = judged.withColumn(length_col, F.length(text_col).cast("long"))
-    return judged.select(*names)
+    whole = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("document"))
+    changed = {
+        length_col: F.length("cleaned_text").cast("long").alias(length_col or ""),
+        text_col: F.col("cleaned_text").alias(text_col),
+    }
+    judged = judge_documents(whole, "text", **rules).where("kept")
+    return judged.select(*[changed.get(name, F.col("document")[name].alias(name)) for name in docs.columns])

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import Row
+from pyspark.sql.functions import lit
 
 from revlens.llm import tokenizer as tk
 from revlens.llm.language import UNKNOWN, codewords, identify_languages, keep_identified
@@ -233,3 +234,28 @@ def test_tokens_equal_the_reference_encoder(docs):
                                  keep_identified, shard_documents, mix_sources, mixed_documents])
 def test_empty_tables_give_empty_results(empty, job):
     assert job(empty).count() == 0
+
+
+@pytest.mark.parametrize("job", [keep_identified, keep_clean, drop_near_duplicates, mixed_documents])
+def test_stages_leave_columns_with_clashing_names_alone(docs, job):
+    names = ["score", "held_out", "ambiguous", "kept", "n_words", "cleaned_text", "id", "row_key", "size", "taken", "document"]
+    clashing = docs.withColumns({name: lit(f"own {name}") for name in names})
+    found = job(clashing)
+    assert found.columns == clashing.columns
+    rows = found.collect()
+    assert rows and all(r[name] == f"own {name}" for r in rows for name in names)
+
+
+def test_rows_without_an_id_link_others(spark):
+    words = [f"word{i}" for i in range(400)]
+    texts = [" ".join(words)]
+    while len(texts) < 60:  # each text changes a word of the one before
+        words[random.Random(len(texts)).randrange(400)] = f"new{len(texts)}"
+        texts.append(" ".join(words))
+    prints = [brute_fingerprint(text) for text in texts]
+    apart = lambda i, j: (prints[i] ^ prints[j]).bit_count()
+    a, b, c = next((i, j, k) for i in range(60) for j in range(i, 60) for k in range(j, 60)
+                   if 0 < apart(i, j) <= 3 and 0 < apart(j, k) <= 3 < apart(i, k))
+    rows = [(1, texts[a]), (None, texts[b]), (2, texts[c])]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [1, 1, 1]
