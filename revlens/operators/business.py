@@ -173,6 +173,21 @@ def business_scorecard(
     )
 
 
+def business_star_drift(business: DataFrame, reviews: DataFrame, limit: float = 0.25) -> DataFrame:
+    """Per business: its stored stars, the mean stars of its distinct reviews, and how far they drifted apart.
+
+    stale tells whether the drift exceeds limit in either direction; it is null, as the
+    drift is, without stored stars or without rated reviews.
+    """
+    rated = distinct_reviews(reviews, "business_id", "stars").where(F.col("stars").isNotNull())
+    means = rated.groupBy("business_id").agg(count_rows("reviews"), F.avg("stars").alias("review_stars"))
+    drift = F.col("review_stars") - F.col("stars")
+    return business.select("business_id", "name", "stars").join(means, "business_id", "left").select(
+        "business_id", "name", "stars", F.coalesce("reviews", F.lit(0)).alias("reviews"), "review_stars",
+        drift.alias("drift"), (F.abs(drift) > limit).alias("stale"),
+    )
+
+
 def approx_rating_quantiles_by_city(business: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of stored ratings per exact city.
 
@@ -264,3 +279,11 @@ FROM business b
 LEFT JOIN rs ON b.business_id = rs.business_id
 LEFT JOIN ts ON b.business_id = ts.business_id
 LEFT JOIN vs ON b.business_id = vs.business_id"""
+
+
+BUSINESS_STAR_DRIFT_SQL = f"""
+WITH {_DREV},
+m AS (SELECT business_id, count(*) AS reviews, avg(stars) AS review_stars FROM dreviews WHERE stars IS NOT NULL GROUP BY 1)
+SELECT business_id, name, stars, coalesce(reviews, 0) AS reviews, review_stars, review_stars - stars AS drift,
+       abs(review_stars - stars) > 0.25 AS stale
+FROM business LEFT JOIN m USING (business_id)"""

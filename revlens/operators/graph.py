@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import USERS as _USERS
+from revlens.operators.ranking import asc, desc, top_k_per_group
 from revlens.session import checkpoint
 
 
@@ -30,6 +31,36 @@ def friend_edges(users: DataFrame) -> DataFrame:
     )
 
 
+def friend_suggestions(users: DataFrame, k: int = 10, part: int = 1000) -> DataFrame:
+    """Per user the k registered people who share the most friends with them and aren't friends yet.
+
+    Returns user_id, rank, suggested_id and common_friends, ties by suggested_id.
+    The shared friend may be unknown to users.
+
+    Every friend is the middle of pairs of their friends. The pairs of someone with
+    very many friends are dealt over tasks: their friends are cut into parts of about
+    `part`, and each part meets the whole list on its own. Pairs are counted inside
+    the tasks before they move.
+    """
+    friends = checkpoint(friend_edges(users).select("src", "dst"))
+    both = friends.select(F.col("src").alias("middle"), F.col("dst").alias("user_id")).union(friends.select("dst", "src"))
+    sides = checkpoint(both.join(users.select("user_id"), "user_id", "left_semi"))
+    sizes = sides.groupBy("middle").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts")).where("parts > 1")
+    cut = checkpoint(sides.join(sizes, "middle", "left").withColumn("parts", F.coalesce("parts", F.lit(1))))
+    one = cut.select("middle", F.col("user_id").alias("a"), F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int").alias("part"))
+    other = cut.select("middle", F.col("user_id").alias("b"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    shared = one.join(other, ["middle", "part"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("common_friends")
+    )
+    new = shared.join(friends.select(F.col("src").alias("a"), F.col("dst").alias("b")), ["a", "b"], "left_anti")
+    either = F.inline(F.array(
+        F.struct(F.col("a").alias("user_id"), F.col("b").alias("suggested_id")),
+        F.struct(F.col("b").alias("user_id"), F.col("a").alias("suggested_id")),
+    ))
+    ranked = top_k_per_group(new.select(either, "common_friends"), ["user_id"], [desc("common_friends"), asc("suggested_id")], k)
+    return ranked.select("user_id", "rank", "suggested_id", "common_friends")
+
+
 def _undirected(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(F.col("a") != F.col("b"))
@@ -191,3 +222,15 @@ WITH {_USERS},
 l AS (SELECT user_id AS a, unnest(friends) AS b FROM users),
 p AS (SELECT least(a, b) AS src, greatest(a, b) AS dst, a < b AS fwd FROM l WHERE a <> b)
 SELECT src, dst, bool_or(fwd) AND bool_or(NOT fwd) AS mutual FROM p GROUP BY 1, 2"""
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH {_USERS},
+l AS (SELECT user_id AS a, unnest(friends) AS b FROM users),
+f AS (SELECT a, b FROM l WHERE a <> b UNION SELECT b, a FROM l WHERE a <> b),
+c AS (SELECT x.b AS a, y.b AS b, count(*) AS common_friends FROM f x JOIN f y ON x.a = y.a AND x.b <> y.b
+      GROUP BY 1, 2),
+new AS (SELECT c.* FROM c ANTI JOIN f ON c.a = f.a AND c.b = f.b
+        WHERE a IN (SELECT user_id FROM users) AND b IN (SELECT user_id FROM users)),
+r AS (SELECT a AS user_id, CAST(row_number() OVER (PARTITION BY a ORDER BY common_friends DESC, b) AS INT) AS rank,
+             b AS suggested_id, common_friends FROM new)
+SELECT user_id, rank, suggested_id, common_friends FROM r WHERE rank <= 10"""

@@ -14,8 +14,11 @@ from revlens.operators import activity as A
 from revlens.operators import business as B
 from revlens.operators import graph as G
 from revlens.operators import learning as L
+from revlens.operators import places as P
 from revlens.operators import quality as Q
+from revlens.operators import recommend as N
 from revlens.operators import reviews as R
+from revlens.operators import search as S
 from revlens.operators import text as X
 from revlens.operators import users as U
 from revlens.plans import suite
@@ -61,7 +64,14 @@ def register_tables(spark: SparkSession, root: Root, prefix: str = "") -> DataFr
 def ingest_raw_tables(spark: SparkSession, root: Root, target_root: Root | None = None) -> DataFrame:
     """Land the five datasets of root under target_root (a fresh work folder if not given)."""
     target_root = target_root or fresh_work_path(spark, "landed")
-    return landing.ingest_raw_tables(spark, open_tables(spark, root).typed(), target_root)
+    return landing.ingest_raw_tables(spark, open_tables(spark, root).to_land(), target_root)
+
+
+def land_json_lines(
+    spark: SparkSession, root: str, target_root: str | None = None, renames: dict[str, str] | None = None
+) -> DataFrame:
+    """Land the JSON Lines files of root as typed tables, broken lines set aside; counts per dataset."""
+    return landing.land_json_lines(spark, root, target_root or fresh_work_path(spark, "landed-json"), renames)
 
 
 def review_upsert(spark: SparkSession, root: Root, landed: str | None = None) -> DataFrame:
@@ -157,6 +167,27 @@ def business_scorecard(spark: SparkSession, root: Root) -> DataFrame:
     return B.business_scorecard(t.business(), t.reviews(), t.tip_rows(), t.checkins())
 
 
+def business_star_drift(spark: SparkSession, root: Root, limit: float = 0.25) -> DataFrame:
+    """Stored stars of every business against the mean stars of its distinct reviews."""
+    t = open_tables(spark, root)
+    return B.business_star_drift(t.business(), t.reviews(), limit)
+
+
+def local_competition(spark: SparkSession, root: Root, km: float = 5) -> DataFrame:
+    """Per open business: how many open businesses of its kind lie within km, and how they are rated."""
+    return P.local_competition(open_tables(spark, root).business(), km)
+
+
+def open_late_by_city(spark: SparkSession, root: Root, hour: int = 22) -> DataFrame:
+    """Per exact city: businesses, and those that close later than the hour on some day."""
+    return P.open_late_by_city(open_tables(spark, root).business(), hour)
+
+
+def attribute_ratings(spark: SparkSession, root: Root) -> DataFrame:
+    """Per business attribute and value: how many businesses have it and how they are rated."""
+    return P.attribute_ratings(open_tables(spark, root).business())
+
+
 def approx_rating_quantiles_by_city(spark: SparkSession, root: Root) -> DataFrame:
     """Approximate quartiles of stored ratings per exact city."""
     return B.approx_rating_quantiles_by_city(open_tables(spark, root).business())
@@ -268,6 +299,17 @@ def friend_graph_components(spark: SparkSession, root: Root) -> DataFrame:
     return G.friend_graph_components(open_tables(spark, root).users())
 
 
+def friend_suggestions(spark: SparkSession, root: Root, k: int = 10) -> DataFrame:
+    """Per user the k people who share the most friends with them and aren't friends yet."""
+    return G.friend_suggestions(open_tables(spark, root).users(), k)
+
+
+def user_retention(spark: SparkSession, root: Root) -> DataFrame:
+    """Per sign-up year, how many users still write reviews in each later year."""
+    t = open_tables(spark, root)
+    return U.user_retention(t.users(), t.reviews())
+
+
 # ---- check-ins, tips, activity ------------------------------------------------
 
 
@@ -301,6 +343,12 @@ def tips_per_year(spark: SparkSession, root: Root) -> DataFrame:
     return A.tips_per_year(open_tables(spark, root).tips())
 
 
+def tips_after_visit(spark: SparkSession, root: Root) -> DataFrame:
+    """Per tip: the latest visit to its business before it was written, and how long ago that was."""
+    t = open_tables(spark, root)
+    return A.tips_after_visit(t.tips(), t.checkins())
+
+
 def business_activity(spark: SparkSession, root: Root) -> DataFrame:
     """Every business with its stored figures and its number of visits (0 when none)."""
     t = open_tables(spark, root)
@@ -391,6 +439,26 @@ def top_words_by_category(spark: SparkSession, root: Root, k: int = 10) -> DataF
     return X.top_words_by_category(t.reviews(), t.business(), t.stopwords(), k)
 
 
+def rating_words(spark: SparkSession, root: Root, k: int = 20) -> DataFrame:
+    """The words that most clearly mark positive and negative reviews."""
+    t = open_tables(spark, root)
+    return S.rating_words(t.reviews(), t.stopwords(), k)
+
+
+def review_search(
+    spark: SparkSession,
+    root: Root,
+    searches: tuple[str, ...] = ("friendly staff", "cold food refund", "Café", "the best place"),
+    k: int = 10,
+    index_path: str | None = None,
+) -> DataFrame:
+    """The k most relevant reviews per search, from a word index that is written first unless index_path holds one."""
+    index = S.WordIndex(spark, index_path or fresh_work_path(spark, "word-index"))
+    if not index.is_complete():
+        index.write(open_tables(spark, root).reviews())
+    return index.search(searches, k)
+
+
 # ---- learned models ------------------------------------------------------------
 
 
@@ -399,6 +467,16 @@ def review_sentiment_classifier(spark: SparkSession, root: Root) -> DataFrame:
     return L.review_sentiment_classifier(open_tables(spark, root).reviews())
 
 
+def business_recommender(spark: SparkSession, root: Root, k: int = 10, out: str | None = None) -> DataFrame:
+    """Held-out reviews with the stars that were expected; each user's k recommendations are written to out.
+
+    Without out they go to a fresh folder `recommendations` of the work folder.
+    """
+    scored, recommended = N.business_recommender(open_tables(spark, root).reviews(), k)
+    recommended.write.parquet(out or fresh_work_path(spark, "recommendations"))
+    return scored
+
+
 def review_topic_clusters(spark: SparkSession, root: Root) -> DataFrame:
     """LDA topics of distinct reviews, each described by its top words."""
     t = open_tables(spark, root)

@@ -1,7 +1,7 @@
 """The whole batch of reports as one job.
 
-The raw tables are read and parsed once, into typed Parquet in the work folder,
-and results that several reports start from (visits per business, friendships,
+The raw tables are read and parsed once, into typed Parquet in the work folder.
+Repeated reviews are removed once, into a table beside it, and results that several reports start from (visits per business, friendships,
 content words, the word graph) are computed once and checkpointed. Reports then
 scan only the typed columns that they need.
 
@@ -20,9 +20,12 @@ from revlens.operators import activity as A
 from revlens.operators import business as B
 from revlens.operators import graph as G
 from revlens.operators import learning as L
+from revlens.operators import places as P
 from revlens.operators import reviews as R
+from revlens.operators import search as S
 from revlens.operators import text as X
 from revlens.operators import users as U
+from revlens.operators.common import NONE, distinct_reviews, with_copies
 from revlens.plans.tables import LandedTables, Tables, open_tables
 from revlens.session import checkpoint, fresh_work_path
 from revlens.sources import landing
@@ -33,10 +36,17 @@ def parsed_once(spark: SparkSession, t: Tables) -> Tables:
     if isinstance(t, LandedTables):
         return t
     path = fresh_work_path(spark, "suite")
-    landing.ingest_raw_tables(spark, t.typed(), path)
+    landing.ingest_raw_tables(spark, t.to_land(), path)
     return LandedTables(spark, path)
 
 
+def once_each(spark: SparkSession, reviews: DataFrame) -> DataFrame:
+    """Every review once, written to the work folder."""
+    path = fresh_work_path(spark, "suite-reviews")
+    distinct_reviews(reviews, *reviews.columns).write.parquet(path)
+    return with_copies(spark.read.schema(reviews.schema).parquet(path), NONE)
+
+
 def suite_reports(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
     """Every batch report by name, with its default parameters.
 
@@ -46,10 +56,11 @@ def suite_reports(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
     t = parsed_once(spark, source)
     business, reviews, users, checkins, tips = t.business(), t.reviews(), t.users(), t.checkins(), t.tips()
     lexicon, stopwords = source.lexicon(), source.stopwords()
+    unique = once_each(spark, reviews)
     activity = checkpoint(A.business_activity(business, checkins))
     friends = checkpoint(G.friend_edges(users))
-    content = checkpoint(X.content_words(reviews, lexicon))
-    word_graph = checkpoint(X.word_graph(reviews))
+    content = checkpoint(X.content_words(unique, lexicon))
+    word_graph = checkpoint(X.word_graph(unique))
     return {
         "top_rated_businesses": B.top_rated_businesses(business),
         "most_reviewed_businesses": B.most_reviewed_businesses(business),
@@ -82,25 +93,33 @@ def suite_reports(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
         "top_words": X.top_words(reviews),
         "approx_top_words": X.approx_top_words(reviews),
         "clean_tokens": X.clean_tokens(reviews, stopwords),
-        "token_table": X.token_table(reviews),
+        "token_table": X.token_table(unique),
         "content_words": content,
         "term_weights": X.weigh_terms(content, stopwords),
         "word_graph": word_graph,
         "word_graph_degrees": X.word_graph_degrees(word_graph),
         "word_graph_components": G.word_graph_components(word_graph),
         "word_graph_pagerank": G.word_graph_pagerank(word_graph),
-        "top_words_by_category": X.top_words_by_category(reviews, business, stopwords),
-        "review_sentiment_classifier": L.review_sentiment_classifier(reviews),
-        "review_topic_clusters": L.review_topic_clusters(reviews, stopwords),
+        "top_words_by_category": X.top_words_by_category(unique, business, stopwords),
+        "review_sentiment_classifier": L.review_sentiment_classifier(unique),
+        "review_topic_clusters": L.review_topic_clusters(unique, stopwords),
         "top_five_star_review_names": B.top_five_star_review_names(business, reviews),
         "open_share_by_state": B.open_share_by_state(business),
         "category_city_counts": B.category_city_counts(business),
-        "category_reviews_per_year": B.category_reviews_per_year(reviews, business),
-        "business_scorecard": B.business_scorecard(business, reviews, source.tip_rows(), checkins),
+        "category_reviews_per_year": B.category_reviews_per_year(unique, business),
+        "business_scorecard": B.business_scorecard(business, unique, source.tip_rows(), checkins),
+        "business_star_drift": B.business_star_drift(business, unique),
+        "local_competition": P.local_competition(business),
+        "open_late_by_city": P.open_late_by_city(business),
+        "attribute_ratings": P.attribute_ratings(business),
+        "rating_words": S.rating_words(unique, stopwords),
+        "user_retention": U.user_retention(users, reviews),
+        "friend_suggestions": G.friend_suggestions(users),
+        "tips_after_visit": A.tips_after_visit(tips, checkins),
         "approx_rating_quantiles_by_city": B.approx_rating_quantiles_by_city(business),
         "review_positive_vote_counts": R.review_positive_vote_counts(reviews),
-        "business_review_trend": R.business_review_trend(reviews),
-        "yearly_top_reviewers": R.yearly_top_reviewers(reviews),
+        "business_review_trend": R.business_review_trend(unique),
+        "yearly_top_reviewers": R.yearly_top_reviewers(unique),
         "approx_distinct_reviewers_per_business": R.approx_distinct_reviewers_per_business(reviews),
         "approx_review_length_quantiles": R.approx_review_length_quantiles(reviews),
         "user_cohort_summary": U.user_cohort_summary(users),

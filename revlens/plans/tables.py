@@ -61,6 +61,10 @@ class Tables:
             "tip": self.tips(),
         }
 
+    def to_land(self) -> dict[str, DataFrame]:
+        """The typed tables as they are landed: tips also keep their date text."""
+        return {**self.typed(), "tip": sources.normalise_tips(self.raw("tip"), date_text=True)}
+
 
 class LandedTables(Tables):
     """Typed tables landed by ingest_raw_tables under <root>/<dataset>.
@@ -93,7 +97,10 @@ class LandedTables(Tables):
         return self._landed("tip", schemas.TIP)
 
     def tip_rows(self) -> DataFrame:
-        return self.tips()
+        return self._landed("tip", schemas.LANDED_TIP)
+
+    def to_land(self) -> dict[str, DataFrame]:
+        return {**self.typed(), "tip": self.tip_rows()}
 
     def lexicon(self) -> DataFrame:
         return Tables(self.spark, self._words()).lexicon()
@@ -114,7 +121,8 @@ class CatalogTables(LandedTables):
         super().__init__(spark, prefix, words_root)
 
     def _landed(self, dataset: str, schema) -> DataFrame:
-        return self.spark.table(f"{self.root}{dataset}").select(*schema.fieldNames())
+        table = self.spark.table(f"{self.root}{dataset}")
+        return table.select(*[name for name in schema.fieldNames() if name in table.columns])
 
 
 def open_tables(spark: SparkSession, root: str | Tables) -> Tables:

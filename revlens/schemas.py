@@ -81,3 +81,6 @@ TIP = _struct(
     ("user_id", _S), ("business_id", _S), ("text", _S), ("date", _TS),
     ("compliment_count", _L),
 )
+
+# Landed tips also keep the date as delivered: tips have no id, and two whose dates can't be read may differ.
+LANDED_TIP = _struct(*[(f.name, f.dataType) for f in TIP], ("date_text", _S))

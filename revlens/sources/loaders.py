@@ -89,10 +89,11 @@ def normalise_checkins(raw: DataFrame) -> DataFrame:
     return visits.select("business_id", parse_wallclock("item").alias("date"))
 
 
-def normalise_tips(raw: DataFrame) -> DataFrame:
-    """Raw tip rows to typed tips with the date parsed."""
+def normalise_tips(raw: DataFrame, date_text: bool = False) -> DataFrame:
+    """Raw tip rows to typed tips with the date parsed; date_text keeps the delivered date beside it."""
+    kept = [F.col("date").alias("date_text")] if date_text else []
     return raw.select(
-        "user_id", "business_id", "text", parse_wallclock("date").alias("date"), "compliment_count"
+        "user_id", "business_id", "text", parse_wallclock("date").alias("date"), "compliment_count", *kept
     )
 
 

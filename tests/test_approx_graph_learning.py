@@ -263,10 +263,14 @@ def test_pagerank_fails_when_it_has_not_converged(spark):
 def test_topic_vocabulary_holds_rare_words_and_is_never_cut(spark):
     from revlens.operators.learning import review_topic_clusters
 
-    # Made-up reviews: 40 with words of their own group, two of which share a rare word.
-    rows = [(f"r{i}", " ".join(c * 5 for c in ("abcdefgh"[i % 8], "stuvwxyz"[i % 8])) + " rare" * (i in (3, 11))) for i in range(40)]
-    reviews = spark.createDataFrame(rows, "review_id string, text string")
-    topics = review_topic_clusters(reviews, spark.createDataFrame([], "word string"), topics=2, top_words=17).collect()
-    assert len({r.word for r in topics}) == 17 and "rare" in {r.word for r in topics}
-    with pytest.raises(ValueError):
-        review_topic_clusters(reviews, max_vocabulary=1)
+    # Made-up reviews: 40 with words of their own group, one of which has a word that no other has.
+    rows = [(f"r{i}", "common " + " ".join(c * 5 for c in ("abcdefgh"[i % 8], "stuvwxyz"[i % 8])) + " rare" * (i == 3)) for i in range(40)]
+    reviews = spark.createDataFrame(rows + [("blank", "123"), ("null", None)], "review_id string, text string")
+    none = spark.createDataFrame([], "word string")
+    topics = review_topic_clusters(reviews, none, topics=2, top_words=18).collect()
+    assert len({r.word for r in topics}) == 18 and {"rare", "common"} <= {r.word for r in topics}
+    assert sum({r.topic: r.reviews for r in topics}.values()) == 40
+    cut = review_topic_clusters(reviews, none, topics=2, top_words=3, min_doc_share=0.2, max_doc_share=0.5).collect()
+    assert cut == []
+    few = review_topic_clusters(reviews, none, topics=2, top_words=1, max_doc_share=0.1).collect()
+    assert sum(r.reviews for r in few) == 1

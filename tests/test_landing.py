@@ -96,7 +96,8 @@ def test_report_suite_holds_the_rows_of_every_report(spark, roots):
     """All but the sources and the jobs that land tables; models are fitted anew, so only what they describe is compared."""
     from collections import defaultdict
 
-    no_reports = {"register_tables", "ingest_raw_tables", "review_upsert", "review_quarantine", "report_suite"}
+    no_reports = {"register_tables", "ingest_raw_tables", "review_upsert", "review_quarantine", "report_suite",
+                  "land_json_lines", "review_search", "business_recommender"}
     names = {n for n, job in vars(reports).items() if getattr(job, "__module__", "") == reports.__name__}
     names -= no_reports | {n for n in names if n.startswith("load_")}
     fitted = {"review_sentiment_classifier": ["review_id", "label"], "review_topic_clusters": ["topic", "rank"]}
