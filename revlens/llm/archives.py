@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.session import fresh_work_path
+
 VERSION_1 = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for URLs
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -141,16 +143,23 @@ def mark_revisits(records: DataFrame, order: Column | None = None, min_bytes: in
 
     First is the smallest order (by default the date), then the smallest record
     id. Resources, and payloads under min_bytes, are never revisits.
+
+    Payloads aren't needed to decide: repeated digests are found from the other
+    columns and written, so that Spark knows their size and sends them to the
+    records wherever they are few enough.
     """
     ranked = records.withColumn("_order", F.col("date") if order is None else order)
     may_repeat = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
     firsts = ranked.where(may_repeat).groupBy("payload_digest").agg(
-        F.min(F.struct(F.col("_order").isNull(), "_order", "record_id")).alias("_first")
+        F.min(F.struct(F.col("_order").isNull(), "_order", "record_id"))["record_id"].alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    repeats = may_repeat & (F.col("_first.record_id") != F.col("record_id"))
+    path = fresh_work_path(records.sparkSession, "repeated-payloads")
+    firsts.where("_n > 1").select("payload_digest", "_first").write.parquet(path)
+    firsts = records.sparkSession.read.parquet(path)
+    repeats = may_repeat & (F.col("_first") != F.col("record_id"))
     return (
         ranked.join(firsts, "payload_digest", "left")
-        .withColumn("refers_to", F.when(repeats, F.col("_first.record_id")))
+        .withColumn("refers_to", F.when(repeats, F.col("_first")))
         .withColumn("record_type", F.when(F.col("refers_to").isNotNull(), "revisit").otherwise(F.col("record_type")))
         .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
         .select(*records.columns, "refers_to")

@@ -6,7 +6,9 @@ Every line of a text is judged on its own. A line fails if it is
   one run of repeated marks such as `!!` for every `words_per_mark` words;
 * navigation: three or more short entries divided by `|`, `»`, `›`, `•` or `>`;
 * boilerplate: at most `boilerplate_words` words around a stock phrase of web
-  pages (cookie notices, log-in prompts, script warnings).
+  pages (cookie notices, log-in prompts, script warnings);
+* cut off: at most `boilerplate_words` words that end in an ellipsis, as teasers of
+  other pages do.
 
 Failing lines are removed. A document whose remaining lines hold less than
 `min_kept_share` of its words is rejected, and so is one that fails the base
@@ -27,11 +29,20 @@ SYMBOL = "[#*$%&|<>]"
 MARKS = r"[#*$%&|<>]|[!?]{2,}"
 SEPARATOR = "[|»›•>]"
 NAVIGATION = r"^[^|»›•>]{0,40}(?:[|»›•>][^|»›•>]{0,40}){2,}$"
-BOILERPLATE = (
-    r"(?i)\b(?:accept (?:all )?cookies|uses cookies|cookie policy|enable javascript|skip to (?:main )?content"
-    r"|click here|sign up|log ?in to|subscribe to our|share on facebook|terms of (?:use|service)|privacy policy"
-    r"|all rights reserved|back to top)\b"
+# Stock phrases of web pages, in English, German, French and Spanish.
+PHRASES = (
+    "accept cookies", "accept all cookies", "uses cookies", "cookie policy", "enable javascript", "skip to content",
+    "skip to main content", "click here", "sign up", "log in to", "login to", "subscribe to our", "share on facebook",
+    "terms of use", "terms of service", "privacy policy", "all rights reserved", "back to top",
+    "alle cookies akzeptieren", "verwendet cookies", "javascript aktivieren", "zum inhalt springen", "hier klicken",
+    "newsletter abonnieren", "nutzungsbedingungen", "datenschutzerklärung", "alle rechte vorbehalten", "nach oben",
+    "accepter les cookies", "utilise des cookies", "activer javascript", "aller au contenu", "cliquez ici",
+    "abonnez-vous", "conditions d'utilisation", "politique de confidentialité", "tous droits réservés", "haut de page",
+    "aceptar las cookies", "utiliza cookies", "activar javascript", "saltar al contenido", "haz clic aquí",
+    "suscríbete", "condiciones de uso", "política de privacidad", "todos los derechos reservados", "volver arriba",
 )
+BOILERPLATE = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(PHRASES)})(?!\p{{L}})"
+CUT_OFF = r"(?:\.\.\.|…)[ \t\x0B\f\r]*$"
 
 
 def _words(text: Column) -> Column:
@@ -43,7 +54,7 @@ def _line_passes(line: Column, words_per_mark: int, boilerplate_words: int) -> C
     return (
         (F.regexp_count(line, F.lit(MARKS)) * words_per_mark <= words)
         & ~(line.rlike(SEPARATOR) & line.rlike(NAVIGATION))
-        & ~((words <= boilerplate_words) & line.rlike(BOILERPLATE))
+        & ~((words <= boilerplate_words) & (line.rlike(BOILERPLATE) | line.rlike(CUT_OFF)))
     )
 
 

@@ -1,102 +1,109 @@
 """Exact top-k inner-product search with a vector-approximation file.
 
-Vectors are scaled to integers, and each component also gets a coarse cell. The
-cells of all candidates are scanned first: they bound every score from both
-sides. Exact vectors are then read from the highest upper bound down, until the
-next bound lies below the k-th best score found, so that the result is certain.
-
-Queries and candidates are dealt into blocks by a hash of their ids, and each
-pair of blocks is one task's work; its k best per query are merged at the end.
-Block sizes are even whatever the vectors are, also when many are equal.
+Vectors are scaled to whole numbers, and the approximation file holds a cell of one
+byte for each component. The search has two phases:
+
+1. The cells of all candidates are scanned. They bound every score from both sides.
+   The k-th highest lower bound of a query is certain to be reached, so every
+   candidate whose upper bound lies below it is out.
+2. Exact vectors are read for the few candidates left, and decide.
+
+Queries and candidates are dealt into blocks, and each pair of blocks is one task's
+work. Only queries and cells are copied for it, never the exact vectors. Block sizes are
+even whatever the vectors are, also when many are equal.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.vectors import matrix, whole_vectors
 from revlens.session import checkpoint
 
-CELL = 16
-CELLS = (1 << 15) - 1
+CELLS = 127
 QUERY_BLOCK = 4096
 SCORES_AT_ONCE = 1 << 22
 
 
-def to_integers(vector, scale: float) -> np.ndarray | None:
-    """floor(scale * x) per component; None if anything is missing or not finite."""
-    if vector is None:
-        return None
-    numbers = np.asarray(vector, np.float64)
-    if not np.isfinite(numbers).all():
-        return None
-    scaled = np.floor(numbers * scale)
-    if (np.abs(scaled) >= 2.0**63).any():
-        raise ValueError("a scaled component exceeds 64 bits; choose a smaller scale")
-    return scaled.astype(np.int64)
-
-
-def cell_width(vector: np.ndarray) -> int:
-    """CELL, or more where the largest component needs it for its cell's number to fit 16 bits."""
-    return max(CELL, int(np.abs(vector).max(initial=0)) // CELLS + 1)
+def cells_of(vectors: pd.Series) -> pd.DataFrame:
+    """Per packed vector its cells, one byte a component, and their width: component // width."""
+    rows = []
+    for packed in vectors:
+        numbers = np.frombuffer(packed, np.int64)
+        width = int(np.abs(numbers).max(initial=0)) // CELLS + 1
+        rows.append(((numbers // width).astype(np.int8).tobytes(), width))
+    return pd.DataFrame(rows, columns=["cells", "width"])
 
 
-def build_index(embeddings: DataFrame, id_col: str, vector_col: str, scale: float = 256) -> DataFrame:
-    """(id, vector, cells, width): the approximation file, cells of a width, next to the exact integer vectors."""
+def possible_in_block(query: np.ndarray, centres: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(place, lowest, highest possible score) of the candidates that may be among the k best of a block.
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            vectors = [(i, to_integers(v, scale)) for i, v in zip(batch["id"], batch["vector"])]
-            rows = [(i, v, cell_width(v)) for i, v in vectors if v is not None]
-            yield pd.DataFrame(
-                [(i, v.tobytes(), (v // width).astype(np.int16).tobytes(), width) for i, v, width in rows],
-                columns=["id", "vector", "cells", "width"],
-            )
+    Each candidate's score is at most its slack away from that of its cells' centre.
+    """
+    approximate = query @ centres
+    low, high = approximate - slack, approximate + slack
+    places = np.arange(len(low))
+    if len(low) > k:
+        places = np.flatnonzero(high >= np.partition(low, -k)[-k])
+    return places, low[places], high[places]
 
-    rows = embeddings.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")
-    )
-    return rows.mapInPandas(pack, "id long, vector binary, cells binary, width long")
 
+def candidates_left(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query, row) pairs that the cells of the index can't rule out.
 
-def _matrix(packed: pd.Series, kind, width: int) -> np.ndarray:
-    """Packed vectors as rows; components missing at the end are zero."""
-    out = np.zeros((len(packed), width), np.int64)
-    for row, data in enumerate(packed):
-        numbers = np.frombuffer(data, kind)
-        out[row, : len(numbers)] = numbers
-    return out
+    index has row, id, cells and width, asked has query, id and vector.
+    """
+    blocks = max(1, math.isqrt(index.count()) // 4)
+    query_blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    cells = index.select("row", "id", "cells", "width").withColumns({
+        "block": (F.col("row") % blocks).cast("int"), "query_block": every(query_blocks)
+    })
+    queries = asked.select(*[F.col(name).alias(name) for name in ("query", "id", "vector")]).withColumns({
+        "query_block": F.pmod("query", F.lit(query_blocks)).cast("int"), "block": every(blocks)
+    })
+
+    def scan(query_rows: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(query_rows) and len(rows):
+            size = max(query_rows["vector"].str.len().max() // 8, rows["cells"].str.len().max())
+            ids, numbers, width = rows["id"].to_numpy(), rows["row"].to_numpy(), rows["width"].to_numpy()
+            centres = np.zeros((len(rows), size))
+            for place, packed in enumerate(rows["cells"]):
+                centres[place, : len(packed)] = np.frombuffer(packed, np.int8) * float(width[place]) + (width[place] - 1) / 2
+            # Half a cell for each unit of the query, and what sums of large floating-point numbers may be off.
+            off = (width - 1) / 2 + (np.abs(centres).max(axis=1, initial=0) + width) * size * 2.0**-50
+            for query, own, vector in zip(query_rows["query"], query_rows["id"], matrix(query_rows["vector"], size).astype(np.float64)):
+                others = np.flatnonzero(ids != own)
+                slack = np.abs(vector).sum() * off[others]
+                places, low, high = possible_in_block(vector, centres[others].T, slack, k)
+                found.append(pd.DataFrame({"query": query, "row": numbers[others[places]], "low": low, "high": high}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["query", "row", "low", "high"])
 
+    keys = ["query_block", "block"]
+    possible = checkpoint(
+        queries.groupBy(keys).cogroup(cells.groupBy(keys)).applyInPandas(scan, "query long, row long, low double, high double")
+    )
+    surest = F.row_number().over(Window.partitionBy("query").orderBy(F.col("low").desc()))
+    reached = possible.withColumn("place", surest).where(F.col("place") <= k).groupBy("query").agg(
+        F.when(F.count(F.lit(1)) == k, F.min("low")).alias("reached")
+    )
+    return possible.join(reached, "query").where(F.col("reached").isNull() | (F.col("high") >= F.col("reached"))).select("query", "row")
 
-def best_in_block(
-    query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, approximate: np.ndarray, slack: np.ndarray, k: int
-) -> list[tuple[int, int]]:
-    """The k best (id, score) of a block for one query, ties to the smaller id.
 
-    approximate holds the scores of the cells' centres, each at most its slack off.
-    """
-    others = np.flatnonzero(ids != own)
-    bound = approximate[others] + slack[others]
-    if len(others) > k:
-        certain = np.partition(approximate[others] - slack[others], -k)[-k]
-        others, bound = others[bound >= certain], bound[bound >= certain]
-    order = np.argsort(-bound)
-    found_ids, scores, start, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 4 * k
-    while start < len(order):
-        if len(scores) == k and bound[order[start]] < scores[-1]:
-            break
-        rows = others[order[start : start + step]]
-        found_ids = np.concatenate((found_ids, ids[rows]))
-        scores = np.concatenate((scores, vectors[rows] @ query))
-        best = np.lexsort((found_ids, -scores))[:k]
-        found_ids, scores = found_ids[best], scores[best]
-        start, step = start + step, 2 * step
-    return list(zip(found_ids.tolist(), scores.tolist()))
+def inner_product(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Exact scores of packed vectors with each other, row by row."""
+    size = max(one.str.len().max(), other.str.len().max()) // 8 if len(one) else 0
+    sides = matrix(one, size), matrix(other, size)
+    longest = np.prod([np.linalg.norm(side.astype(np.float64), axis=1) for side in sides], axis=0)
+    if (longest >= 2.0**62).any():
+        raise ValueError("a score might exceed 64 bits; choose a smaller scale")
+    return pd.Series((sides[0] * sides[1]).sum(axis=1))
 
 
 def nearest(
@@ -116,48 +123,27 @@ def nearest(
     vector lacks count as zero. Vectors so long that a score might exceed 64 bits
     are an error.
     A repeated id is never its own neighbour; its copies are candidates for
-    others, each with a rank of its own.
+    others, each with a rank of its own. A repeated query is answered once, and
+    queries that share an id but not a vector one by one. Other columns are ignored.
     """
-    queries = embeddings.where(is_query)
-    index = checkpoint(build_index(embeddings, id_col, vector_col, scale))
-    blocks = max(1, math.isqrt(index.count()) // 4)
-    query_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    block_of = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    candidates = index.withColumns({"block": block_of(blocks), "query_block": every(query_blocks)})
-    asked = build_index(queries, id_col, vector_col, scale).drop("cells", "width").distinct().withColumns(
-        {"query_block": block_of(query_blocks), "block": every(blocks)}
+    rows = whole_vectors(
+        embeddings.where(F.col(id_col).isNotNull()), vector_col, scale,
+        id=F.col(id_col).cast("long"), asked=F.coalesce(is_query, F.lit(False)),
     )
-
-    def search(query_rows: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(query_rows) and len(rows):
-            width = max(query_rows["vector"].str.len().max(), rows["vector"].str.len().max()) // 8
-            ids = rows["id"].to_numpy()
-            vectors = _matrix(rows["vector"], np.int64, width)
-            cell = rows["width"].to_numpy()
-            centres = (_matrix(rows["cells"], np.int16, width) * cell[:, None] + (cell[:, None] - 1) / 2).T
-            asked_vectors = _matrix(query_rows["vector"], np.int64, width)
-            longest = [np.linalg.norm(side.astype(np.float64), axis=1).max() for side in (vectors, asked_vectors)]
-            if longest[0] * longest[1] >= 2.0**62:
-                raise ValueError("a score might exceed 64 bits; choose a smaller scale")
-            # Half a cell for each unit of the query, and what sums of large floating-point numbers may be off.
-            off = cell * (0.5 + width * 2.0**-36)
-            slack = np.abs(asked_vectors).sum(axis=1, dtype=np.float64)
-            step = max(1, SCORES_AT_ONCE // len(rows))
-            for start in range(0, len(query_rows), step):
-                part = asked_vectors[start : start + step]
-                for i, approximate in enumerate(part.astype(np.float64) @ centres, start):
-                    own = query_rows["id"].iat[i]
-                    best = best_in_block(asked_vectors[i], own, ids, vectors, approximate, slack[i] * off, k)
-                    found += [(own, *one) for one in best]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    keys = ["query_block", "block"]
-    best = asked.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInPandas(
-        search, "query_id long, vec_id long, score long"
+    pack = F.pandas_udf(cells_of, "cells binary, width long")
+    index = checkpoint(
+        rows.withColumns({"packed": pack("vector"), "row": F.monotonically_increasing_id()}).select(
+            "row", "id", "asked", "vector", "packed.cells", "packed.width"
+        )
+    )
+    asked = checkpoint(index.where("asked").select("id", "vector", F.xxhash64("id", "vector").alias("query")).distinct())
+    left = candidates_left(index, asked, k)
+    exact = left.join(index.select("row", F.col("id").alias("vec_id"), "vector"), "row").join(
+        asked.select("query", F.col("id").alias("query_id"), F.col("vector").alias("query_vector")), "query"
     )
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    score = F.pandas_udf(inner_product, "long")
+    scored = exact.select("query", "query_id", "vec_id", score("vector", "query_vector").alias("score"))
+    order = Window.partitionBy("query").orderBy(F.col("score").desc(), "vec_id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

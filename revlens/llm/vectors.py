@@ -13,7 +13,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.vector_search import to_integers
+
+def to_integers(vector, scale: float) -> np.ndarray | None:
+    """floor(scale * x) per component; None if anything is missing or not finite."""
+    if vector is None:
+        return None
+    numbers = np.asarray(vector, np.float64)
+    if not np.isfinite(numbers).all():
+        return None
+    scaled = np.floor(numbers * scale)
+    if (np.abs(scaled) >= 2.0**63).any():
+        raise ValueError("a scaled component exceeds 64 bits; choose a smaller scale")
+    return scaled.astype(np.int64)
 
 
 def whole_vectors(table: DataFrame, vector_col: str, scale: float, **columns: Column) -> DataFrame:

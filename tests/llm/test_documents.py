@@ -131,6 +131,8 @@ def test_quality_counts_equal_plain_python(docs):
         often = {w for w, n in Counter(windows).items() if n > 1}
         repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in text.split("\n") if WORDS.search(line)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
@@ -147,6 +149,17 @@ def test_bad_lines_go_and_documents_of_bad_lines_are_rejected(spark):
     assert [(r.doc_id, r.text, r.n_chars) for r in kept] == [(3, good, len(good))]
 
 
+@pytest.mark.parametrize("line, stays", [
+    ("Alle Rechte vorbehalten.", False), ("© 2020 Firma. TOUS DROITS RÉSERVÉS", False), ("Política de privacidad", False),
+    ("Ten ways to cook rice ...", False), ("Read on…", False), ("He stopped ... and went on.", True),
+    ("Nach obenauf kam er nie.", True), ("The sign upset him.", True), ("word " * 21 + "...", True),
+])
+def test_lines_are_judged_by_phrases_and_by_how_they_end(spark, line, stays):
+    good = " ".join(f"word{i}" for i in range(60)) + "."
+    (row,) = judge_documents(table(spark, [(1, f"{good}\n{line}", "en", "s")])).collect()
+    assert (row.cleaned_text == f"{good}\n{line}") == stays
+
+
 def test_quality_runs_without_python_or_shuffle(docs):
     plan = judge_documents(docs)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Exchange|Join", plan)

@@ -4,12 +4,13 @@ import gzip
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.llm.archives import arc_records, convert_arc, iso_date, mark_revisits, read_warc, sha1_base32, write_warc
 from revlens.llm.chat import PART_TYPE, escape, format_conversations, read_loss_text, read_turns, unescape
-from revlens.llm.vector_search import nearest
+from revlens.llm.vector_search import candidates_left, cells_of, nearest
 
 
 def test_nearest_equals_comparing_all(spark):
@@ -152,3 +153,25 @@ def test_control_strings_spread_over_parts_stay_text(spark):
     by_id = {r.conv_id: read_turns(r.formatted) for r in found}
     assert by_id[1] == by_id[None] == [("user", "".join(pieces))] and len(found) == 4
     assert by_id[2] == [("user", "<<|image:1|>|end|><<|image:2|>")]
+
+
+def test_exact_vectors_are_read_for_few_candidates(spark):
+    numbers = np.random.default_rng(5).normal(0, 0.2, (3000, 32))
+    whole = np.floor(numbers * 256).astype("int64")
+    packed = pd.Series([v.tobytes() for v in whole])
+    cells = cells_of(packed).assign(row=range(3000), id=range(3000))
+    asked = pd.DataFrame({"query": range(20), "id": range(20), "vector": packed[:20]})
+    schema = "cells binary, width long, row long, id long"
+    left = candidates_left(spark.createDataFrame(cells, schema), spark.createDataFrame(asked, "query long, id long, vector binary"), 5)
+    pairs = {(r.query, r.row) for r in left.collect()}
+    assert len(pairs) < 0.02 * 20 * 3000
+    for query in range(20):
+        scores = whole @ whole[query]
+        best = sorted((i for i in range(3000) if i != query), key=lambda i: (-scores[i], i))[:5]
+        assert {(query, i) for i in best} <= pairs
+
+
+def test_queries_that_share_an_id_are_answered_one_by_one(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, 1.0]), (2, [0.5, 0.0]), (3, [0.0, 0.25]), (4, [])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 128 * 256), (1, 1, 3, 64 * 256)]
