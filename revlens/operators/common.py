@@ -35,8 +35,9 @@ def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
 
     Texts are too large to be shuffled for a few copies. If they are asked for, the
     repeated ids are found first, from the ids alone, and only reviews that have
-    copies are moved. More than MAX_BROADCAST_IDS repeated ids are not sent around;
-    the plain distinct does the work then.
+    copies are moved. The plain distinct does the work where more than
+    MAX_BROADCAST_IDS ids are repeated, and where the table is read in fewer parts
+    than there are cores, as its shuffle then spreads the texts over all of them.
     """
     wanted = ["review_id", *[c for c in cols if c != "review_id"]]
     rows = reviews.select(*wanted)
@@ -45,6 +46,8 @@ def distinct_reviews(reviews: DataFrame, *cols: str) -> DataFrame:
         return rows
     if copies == TOGETHER or "text" not in wanted:
         return rows.distinct()
+    if rows.rdd.getNumPartitions() < reviews.sparkSession.sparkContext.defaultParallelism:
+        return rows.distinct()
     ids = reviews.groupBy("review_id").agg(count_rows("copies")).where(F.col("copies") > 1)
     repeated = checkpoint(ids.select(F.col("review_id").alias("repeated_id")))
     if repeated.count() > MAX_BROADCAST_IDS:

@@ -178,7 +178,7 @@ def test_landed_tips_count_like_delivered_ones(spark, scratch):
 
 
 def test_only_reviews_with_copies_are_shuffled(spark, roots):
-    reviews = Tables(spark, roots["odd"]).reviews()
+    reviews = Tables(spark, roots["odd"]).reviews().repartition(spark.sparkContext.defaultParallelism)
     one_each = distinct_reviews(reviews, "text")
     assert one_each.count() == reviews.select("review_id").distinct().count() < reviews.count()
     assert distinct_reviews(with_copies(reviews, NONE), "text").count() == reviews.count()
