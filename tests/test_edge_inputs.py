@@ -84,13 +84,19 @@ def test_same_results_with_ansi_off(spark, roots, name):
 
 
 @pytest.mark.parametrize("parts", [1, 50])
-def test_text_dedup_is_one_plan_at_every_size(spark, roots, parts):
+def test_text_dedup_moves_only_repeated_reviews_of_inputs_with_many_parts(spark, roots, parts):
     from revlens.operators.common import distinct_reviews
 
     reviews = loaders.load_reviews(spark, f"{roots['odd']}/review.parquet").repartition(parts)
     texts = distinct_reviews(reviews, "business_id", "text")
     plan = texts._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Scan parquet") == 1 and plan.count("HashAggregate") == 2 and "Join" not in plan
+    assert plan.count("HashAggregate") == 2
+    if parts == 1:
+        assert plan.count("Scan parquet") == 1 and "Join" not in plan
+    else:
+        # The only shuffle by key lies above the join that picks reviews with copies.
+        assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+        assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
     assert texts.count() == reviews.select("review_id").distinct().count()
 
 
