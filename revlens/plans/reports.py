@@ -14,6 +14,7 @@ from revlens.operators import activity as A
 from revlens.operators import business as B
 from revlens.operators import graph as G
 from revlens.operators import learning as L
+from revlens.operators import lockstep as K
 from revlens.operators import places as P
 from revlens.operators import quality as Q
 from revlens.operators import recommend as N
@@ -304,6 +305,11 @@ def friend_suggestions(spark: SparkSession, root: Root, k: int = 10) -> DataFram
     return G.friend_suggestions(open_tables(spark, root).users(), k)
 
 
+def lockstep_reviewers(spark: SparkSession, root: Root, min_businesses: int = 2, days: int = 7) -> DataFrame:
+    """Pairs of users who keep reviewing the same businesses at about the same time."""
+    return K.lockstep_reviewers(open_tables(spark, root).reviews(), min_businesses, days)
+
+
 def user_retention(spark: SparkSession, root: Root) -> DataFrame:
     """Per sign-up year, how many users still write reviews in each later year."""
     t = open_tables(spark, root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens import schemas, sources
+from revlens.sources import files
 
 
 class Tables:
@@ -67,7 +68,7 @@ class Tables:
 
 
 class LandedTables(Tables):
-    """Typed tables landed by ingest_raw_tables under <root>/<dataset>.
+    """Typed tables landed by ingest_raw_tables or erase_users under <root>/<dataset>.
 
     Reports read the typed Parquet directly, so text dates, lists and packed
     check-ins are parsed once at landing instead of in every report. The word
@@ -79,7 +80,8 @@ class LandedTables(Tables):
         self.words_root = words_root
 
     def _landed(self, dataset: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root.rstrip('/')}/{dataset}")
+        folder = files.committed(self.spark, f"{self.root.rstrip('/')}/{dataset}")
+        return self.spark.read.schema(schema).parquet(folder)
 
     def business(self) -> DataFrame:
         return self._landed("business", schemas.BUSINESS)

@@ -41,6 +41,13 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def committed(spark: SparkSession, folder: str) -> str:
+    """Where the rows of a table folder lie: in its first complete sub-folder, if it isn't complete itself."""
+    if is_complete(spark, folder):
+        return folder
+    return next(iter(complete_subfolders(spark, folder)), folder)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Direct sub-folders of folder, sorted by name (empty if folder is missing)."""
     fs, p = _fs(spark, folder)

@@ -31,6 +31,7 @@ JOBS = {
     "business_activity": ("checkin", True),
     "word_counts": ("review", False),
     "tip_counts": ("tip", False),
+    "review_bursts": ("review", False),
     "review_quarantine": ("review", True),
 }
 

@@ -26,6 +26,7 @@ from revlens.operators.ranking import asc, desc
 from revlens.plans.tables import Tables
 from revlens.session import fresh_work_path
 from revlens.sources import loaders
+from revlens.streaming.bursts import BURSTS, QUIET_MS, watch_bursts
 from revlens.streaming.sinks import (
     EpochSink,
     RunningTopK,
@@ -106,6 +107,7 @@ CHANGELOGS = {
     ),
     "word_counts": ("word string, word_count bigint", ["word"]),
     "tip_counts": ("business_id string, tip_count bigint", ["business_id"]),
+    "review_bursts": (BURSTS, ["business_id"]),
 }
 
 
@@ -337,6 +339,43 @@ def stream_tip_counts(spark: SparkSession, root: str) -> DataFrame:
                 read_tip_counts)
 
 
+# ---- bursts ----------------------------------------------------------------------------
+
+
+def start_review_bursts(
+    spark: SparkSession, source: FileStream, paths: StreamPaths, min_reviews: int = 3, quiet_ms: int = QUIET_MS,
+    available_now: bool = False, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Businesses whose review rate suddenly jumps (see revlens.streaming.bursts).
+
+    Every micro-batch reports the bursts of the businesses that it has reviews of.
+    Redelivered reviews count once, and late ones on their own day.
+    """
+    typed = loaders.normalise_reviews(source.read(spark)).where(F.col("date").isNotNull())
+    once = typed.select("review_id", "business_id", "date").dropDuplicates(["review_id"])
+    # Quiet businesses are closed in micro-batches without new rows. A run that ends with
+    # the available rows would go on making those for ever, so it leaves them out.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(not available_now).lower())
+    try:
+        return _start_changelog(watch_bursts(once, min_reviews, quiet_ms), paths, available_now, processing_time)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def read_review_bursts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One row per burst, and whether its business has been quiet since."""
+    return _changes(spark, paths, "review_bursts").select("business_id", F.inline("bursts"), "closed")
+
+
+def stream_review_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of reviews per business over root's review table read as a stream."""
+    return _run(spark, "stream_review_bursts",
+                lambda s, p, **kw: start_review_bursts(s, table_stream(root, "review"), p, **kw),
+                read_review_bursts).drop("closed")
+
+
 # ---- validation ------------------------------------------------------------------------
 
 _REVIEW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REVIEW.fields)

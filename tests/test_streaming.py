@@ -2,7 +2,9 @@
 between; the final result must equal the batch report over the whole table."""
 
 import os
+import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from revlens.operators import text as X
 from revlens.plans.tables import Tables
 from revlens.sources.loaders import normalise_reviews
 from revlens.streaming import jobs
+from revlens.streaming.bursts import REVIEW_BURSTS_SQL, find_bursts
 from revlens.streaming.sinks import EpochSink, read_epochs
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 
 
 def _arrive(src: str, folder: str, table: str, parts: int, which: range):
@@ -102,6 +105,39 @@ def test_stream_review_quarantine(spark, roots, scratch, odd):
     assert_same(got.collect(), want.collect(), False)
 
 
+def test_stream_review_bursts_late_rows_and_quiet_businesses(spark, roots, scratch):
+    want = duck(roots["odd"]).sql(REVIEW_BURSTS_SQL).fetchall()
+    start = lambda *args, **kw: jobs.start_review_bursts(*args, quiet_ms=1, **kw)
+    got = _two_runs(spark, roots, scratch, "review", start, jobs.read_review_bursts)
+    assert_same(got.drop("closed").collect(), want, False)
+    # Reviews that come once more count for nothing, so every business has been quiet since.
+    folder = os.path.join(scratch, "in")
+    _arrive(os.path.join(roots["odd"], "review.parquet"), folder, "again", 4, range(0, 1))
+    paths = jobs.StreamPaths.under(os.path.join(scratch, "job"))
+    source = jobs.FileStream(folder, schemas.RAW_REVIEW, glob="*.parquet", max_files_per_trigger=1)
+    start(spark, source, paths=paths, available_now=True).awaitTermination()
+    closed = jobs.read_review_bursts(spark, paths)
+    assert_same(closed.drop("closed").collect(), want, False)
+    assert {row.closed for row in closed.collect()} == {True}
+
+
+def test_bursts_equal_checking_every_day():
+    pick = random.Random(5)
+    for _ in range(200):
+        daily = {day: pick.choice([1, 1, 2, 5]) for day in pick.sample(range(-60, 90), pick.randint(1, 30))}
+        week = lambda last, size: sum(daily.get(day, 0) for day in range(last - size + 1, last + 1))
+        want, open_since = [], None
+        for day in range(-70, 140):
+            busy = week(day, 7) >= 3 and week(day, 7) > week(day - 7, 28)
+            if busy and open_since is None:
+                open_since = day
+            elif not busy and open_since is not None:
+                want.append((open_since, day - 1, max(week(d, 7) for d in range(open_since, day))))
+                open_since = None
+        days = np.array(sorted(daily), np.int64)
+        assert find_bursts(days, np.array([daily[day] for day in days.tolist()], np.int64), 3) == want
+
+
 def test_epoch_sink_replay_is_counted_once(spark, scratch):
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
     sink = EpochSink(scratch, {"out": lambda b: b})
