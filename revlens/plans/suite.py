@@ -20,6 +20,7 @@ from revlens.operators import activity as A
 from revlens.operators import business as B
 from revlens.operators import graph as G
 from revlens.operators import learning as L
+from revlens.operators import lockstep as K
 from revlens.operators import places as P
 from revlens.operators import reviews as R
 from revlens.operators import search as S
@@ -115,6 +116,7 @@ def suite_reports(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
         "rating_words": S.rating_words(unique, stopwords),
         "user_retention": U.user_retention(users, reviews),
         "friend_suggestions": G.friend_suggestions(users),
+        "lockstep_reviewers": K.lockstep_reviewers(reviews),
         "tips_after_visit": A.tips_after_visit(tips, checkins),
         "approx_rating_quantiles_by_city": B.approx_rating_quantiles_by_city(business),
         "review_positive_vote_counts": R.review_positive_vote_counts(reviews),
