@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard on
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 HEADER_LIKE = re.compile(rb"\n(?=[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9]+\r?\n)")
 GZIP, PIECE = b"\x1f\x8b", 1 << 16
+FRAME_ROWS = 256
 RECORD = (
     "record_id string, record_type string, target_uri string, date string, ip string, content_type string, "
     "http_header binary, payload binary, payload_bytes long, payload_digest string"
@@ -45,20 +47,30 @@ def iso_date(stamp: str) -> str:
     return f"{year}-{rest[0:2]}-{rest[2:4]}T{rest[4:6]}:{rest[6:8]}:{rest[8:10]}Z"
 
 
-def decompressed(archive: bytes) -> bytes:
-    """What all gzip members of an archive hold, as far as they go; an archive that isn't gzipped stays as it is."""
+def decompressed_pieces(archive: bytes) -> Iterator[bytes]:
+    """What all gzip members of an archive hold, piece by piece, as far as they go; an archive that isn't gzipped comes as it is."""
     if not archive.startswith(GZIP):
-        return archive
-    parts, at = [], 0
+        yield archive
+    at = 0
     while archive.startswith(GZIP, at):
-        member = zlib.decompressobj(wbits=31)
-        while at < len(archive) and not member.eof:
+        member, out = zlib.decompressobj(wbits=31), GZIP
+        while not member.eof and (at < len(archive) or out):
             piece = archive[at : at + PIECE]  # so that what follows a member is never copied as a whole
-            parts.append(member.decompress(piece))
-            at += len(piece) - len(member.unused_data)
+            yield (out := member.decompress(piece, 16 * PIECE))
+            at += len(piece) - len(member.unused_data if member.eof else member.unconsumed_tail)
         while archive.startswith(b"\0", at):
             at += 1
-    return b"".join(parts)
+
+
+def decompressed(archive: bytes) -> bytes:
+    return b"".join(decompressed_pieces(archive))
+
+
+def in_frames(rows: Iterator[tuple], schema: str) -> Iterator[pd.DataFrame]:
+    """The rows as small tables, so that an archive's records are never all held at once."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    while some := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(some, columns=names)
 
 
 def header_values(archive: bytes, at: int, fields: list[str]) -> list[str] | None:
@@ -129,11 +141,10 @@ def convert_arc(archives: DataFrame, name_col: str = "path", content_col: str =
     """
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [field.split()[0] for field in RECORD.split(", ")]
         for batch in batches:
             for name, archive in zip(batch["name"], batch["content"]):
-                records = [to_warc_record(name or "", *record) for record in arc_records(decompressed(archive or b""))]
-                yield pd.DataFrame(records, columns=names)
+                found = arc_records(decompressed(archive or b""))
+                yield from in_frames((to_warc_record(name or "", *record) for record in found), RECORD)
 
     return archives.select(F.col(name_col).alias("name"), F.col(content_col).alias("content")).mapInPandas(convert, RECORD)
 
@@ -200,14 +211,22 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 def warc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """(headers with lower-case names, content) of each record of a WARC file, plain or gzipped."""
-    at, data = 0, decompressed(archive)
-    while (header_end := data.find(b"\r\n\r\n", at)) >= 0:
-        lines = data[at:header_end].decode().split("\r\n")[1:]
+    pieces, data = decompressed_pieces(archive), bytearray()
+    while True:
+        searched = 0
+        while (header_end := data.find(b"\r\n\r\n", searched)) < 0:
+            searched = max(0, len(data) - 3)
+            if (piece := next(pieces, None)) is None:
+                return
+            data += piece
+        lines = data[:header_end].decode().split("\r\n")[1:]
         headers = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
         start = header_end + 4
-        at = start + int(headers["content-length"])
-        yield headers, data[start:at]
-        at += 4
+        end = start + int(headers["content-length"])
+        while len(data) < end + 4 and (piece := next(pieces, None)) is not None:
+            data += piece
+        yield headers, bytes(data[start:end])
+        del data[: end + 4]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -222,21 +241,21 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         "http_header string, payload_bytes long, payload_digest string"
     )
 
+    def measured(headers: dict[str, str], content: bytes) -> tuple:
+        http_end = content.find(b"\r\n\r\n") + 4 if headers.get("content-type", "").startswith("application/http") else 0
+        http, payload = content[:http_end].decode("latin-1"), content[http_end:]
+        size, digest = len(payload), sha1_base32(payload)
+        if headers["warc-type"] == "revisit":
+            declared = re.search(r"(?i)^content-length: *(\d+)", http, re.MULTILINE)
+            size = int(declared[1]) if declared else None
+            digest = headers["warc-payload-digest"].removeprefix("sha1:")
+        return (
+            headers["warc-record-id"], headers["warc-type"], headers.get("warc-target-uri"), headers["warc-date"],
+            headers.get("warc-refers-to"), http, size, digest,
+        )
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive in (content for batch in batches for content in batch["content"]):
-            rows = []
-            for headers, content in warc_records(archive):
-                http_end = content.find(b"\r\n\r\n") + 4 if headers.get("content-type", "").startswith("application/http") else 0
-                http, payload = content[:http_end].decode("latin-1"), content[http_end:]
-                size, digest = len(payload), sha1_base32(payload)
-                if headers["warc-type"] == "revisit":
-                    declared = re.search(r"(?i)^content-length: *(\d+)", http, re.MULTILINE)
-                    size = int(declared[1]) if declared else None
-                    digest = headers["warc-payload-digest"].removeprefix("sha1:")
-                rows.append((
-                    headers["warc-record-id"], headers["warc-type"], headers.get("warc-target-uri"), headers["warc-date"],
-                    headers.get("warc-refers-to"), http, size, digest,
-                ))
-            yield pd.DataFrame(rows, columns=[field.split()[0] for field in schema.split(", ")])
+            yield from in_frames((measured(*record) for record in warc_records(archive)), schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(read, schema)

@@ -2,13 +2,14 @@
 
 import gzip
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm.archives import arc_records, convert_arc, iso_date, mark_revisits, read_warc, sha1_base32, write_warc
+from revlens.llm.archives import arc_records, convert_arc, iso_date, mark_revisits, read_warc, sha1_base32, warc_records, write_warc
 from revlens.llm.chat import PART_TYPE, escape, format_conversations, read_loss_text, read_turns, unescape
 from revlens.llm.vector_search import candidates_left, cells_of, nearest
 
@@ -130,6 +131,16 @@ def test_archives_gzipped_record_by_record_are_read_whole(spark, scratch):
     assert [(r.record_id, r.target_uri, r.payload_bytes) for r in found] == [("<0>", None, 2), ("<1>", "dns:a", 2), ("<2>", "dns:b", 2)]
 
 
+def test_reading_an_archive_holds_one_record_at_a_time():
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 200000\r\n\r\n" + b"x" * 200_000 + b"\r\n\r\n"
+    archive = gzip.compress(record * 150)  # made up: 30 MB of content in 30 KB
+    tracemalloc.start()
+    sizes = [len(content) for _, content in warc_records(archive)]
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [200_000] * 150 and held < 15_000_000
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_records_after_an_unreadable_header_or_a_wrong_length_are_found(version):
     body = http(b"<p>\nsee: 7\nhttp://a/ 12\n</p>")
