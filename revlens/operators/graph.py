@@ -8,13 +8,21 @@ executor only costs the current round.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.sqltext import USERS as _USERS
-from revlens.operators.ranking import asc, desc, top_k_per_group
+from revlens.operators.common import numbered
 from revlens.session import checkpoint
 
+# People whose suggestions are counted together by one task.
+FRIEND_BLOCK = 4096
+
 
 def friend_edges(users: DataFrame) -> DataFrame:
     """Undirected friendship pairs (src < dst) and whether each lists the other."""
@@ -31,34 +39,71 @@ def friend_edges(users: DataFrame) -> DataFrame:
     )
 
 
-def friend_suggestions(users: DataFrame, k: int = 10, part: int = 1000) -> DataFrame:
+def friend_suggestions(users: DataFrame, k: int = 10, part: int = 1 << 20) -> DataFrame:
     """Per user the k registered people who share the most friends with them and aren't friends yet.
 
     Returns user_id, rank, suggested_id and common_friends, ties by suggested_id.
     The shared friend may be unknown to users.
 
-    Every friend is the middle of pairs of their friends. The pairs of someone with
-    very many friends are dealt over tasks: their friends are cut into parts of about
-    `part`, and each part meets the whole list on its own. Pairs are counted inside
-    the tasks before they move.
+    Pairs of people with a common friend are far too many to be moved or stored:
+    their number grows with the square of a popular person's friends. So people are
+    numbered in the order of their ids and dealt into blocks. Each block gets the friend
+    lists of its members' friends, once each, as numbers; its task counts there who
+    appears how often and returns only the k best per member. Lists are cut by ranges of
+    `part` numbers.
     """
-    friends = checkpoint(friend_edges(users).select("src", "dst"))
-    both = friends.select(F.col("src").alias("middle"), F.col("dst").alias("user_id")).union(friends.select("dst", "src"))
-    sides = checkpoint(both.join(users.select("user_id"), "user_id", "left_semi"))
-    sizes = sides.groupBy("middle").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts")).where("parts > 1")
-    cut = checkpoint(sides.join(sizes, "middle", "left").withColumn("parts", F.coalesce("parts", F.lit(1))))
-    one = cut.select("middle", F.col("user_id").alias("a"), F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int").alias("part"))
-    other = cut.select("middle", F.col("user_id").alias("b"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    shared = one.join(other, ["middle", "part"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("common_friends")
-    )
-    new = shared.join(friends.select(F.col("src").alias("a"), F.col("dst").alias("b")), ["a", "b"], "left_anti")
-    either = F.inline(F.array(
-        F.struct(F.col("a").alias("user_id"), F.col("b").alias("suggested_id")),
-        F.struct(F.col("b").alias("user_id"), F.col("a").alias("suggested_id")),
+    edges = checkpoint(friend_edges(users).select("src", "dst"))
+    registered = users.select("user_id", F.lit(True).alias("registered"))
+    strangers = edges.select(F.explode(F.array("src", "dst")).alias("user_id"), F.lit(False).alias("registered"))
+    ids = registered.union(strangers).groupBy("user_id").agg(F.max("registered").alias("registered"))
+    people = checkpoint(numbered(ids.orderBy("user_id"), "person"))
+    n = people.count()
+    blocks = max(1, math.ceil(n / FRIEND_BLOCK))
+    for end in ("src", "dst"):
+        other = people.select(F.col("user_id").alias(end), F.struct("person", "registered").alias(f"{end}_person"))
+        edges = edges.join(other, end).drop(end)
+    way = lambda of, friend: F.struct(F.col(of).alias("of"), F.col(friend).alias("friend"))
+    both = F.array(way("src_person", "dst_person"), way("dst_person", "src_person"))
+    links = checkpoint(edges.select(F.inline(both)).select(
+        F.col("of.person").alias("of"), F.col("of.registered").alias("registered"), F.col("friend.person").alias("friend"),
+        F.col("friend.registered").alias("friend_registered"),
     ))
-    ranked = top_k_per_group(new.select(either, "common_friends"), ["user_id"], [desc("common_friends"), asc("suggested_id")], k)
-    return ranked.select("user_id", "rank", "suggested_id", "common_friends")
+    block = F.pmod(F.xxhash64("of"), F.lit(blocks)).cast("int").alias("block")
+    members = links.where("registered").select(block, "of", "friend")
+    lists = checkpoint(
+        links.where("friend_registered").groupBy(F.col("of").alias("middle"), F.floor(F.col("friend") / part))
+        .agg(F.collect_list("friend").alias("friends")).select("middle", "friends")
+    )
+    wanted = members.select(F.col("block").alias("to"), F.col("friend").alias("middle")).distinct().join(lists, "middle")
+
+    def best(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        listed, found = defaultdict(list), []
+        for middle, friends in zip(known["middle"], known["friends"]):
+            listed[middle].append(friends)
+        for person, own in asked.groupby("of")["friend"]:
+            parts = [friends for middle in own for friends in listed.get(middle, ())]
+            if not parts:
+                continue
+            others, common = np.unique(np.concatenate(parts), return_counts=True)
+            new = ~np.isin(others, np.append(own.to_numpy(), person))
+            others, common = others[new], common[new]
+            if len(others) > k:
+                # More common friends first, then the smaller number: one whole number orders both.
+                top = np.argpartition(others - common * n, k)[:k]
+                others, common = others[top], common[top]
+            order = np.lexsort((others, -common))
+            found.append(pd.DataFrame({
+                "of": person, "rank": np.arange(1, len(order) + 1), "suggested": others[order], "common_friends": common[order],
+            }))
+        return pd.concat(found) if found else pd.DataFrame(columns=["of", "rank", "suggested", "common_friends"], dtype="int64")
+
+    ranked = members.groupBy("block").cogroup(wanted.groupBy("to")).applyInPandas(
+        best, "of long, rank int, suggested long, common_friends long"
+    )
+    name = lambda number, column: people.select(F.col("person").alias(number), F.col("user_id").alias(column))
+    return ranked.join(name("of", "user_id"), "of").join(name("suggested", "suggested_id"), "suggested").select(
+        "user_id", "rank", "suggested_id", "common_friends"
+    )
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:

@@ -66,6 +66,15 @@ def test_someone_with_many_friends_is_dealt_over_parts(spark):
         assert {(r.user_id, r.suggested_id, r.common_friends) for r in found} == want and len(found) == len(want)
 
 
+def test_suggestions_are_the_same_in_many_blocks(spark, monkeypatch):
+    # Made-up people: all know the same one, so everybody shares a friend with everybody.
+    people = [(f"p{i:02d}", ["popular"] + [f"p{(i * i) % 60:02d}"] * (i % 3 == 0)) for i in range(60)]
+    table = spark.createDataFrame(people, "user_id string, friends array<string>")
+    whole = sorted(tuple(row) for row in friend_suggestions(table, k=4).collect())
+    monkeypatch.setattr("revlens.operators.graph.FRIEND_BLOCK", 7)
+    assert sorted(tuple(row) for row in friend_suggestions(table, k=4).collect()) == whole and len(whole) == 240
+
+
 def test_attributes_equal_reading_the_literals(spark, roots):
     clean = lambda value: str(ast.literal_eval(value)) if value[:2] in ("u'", "'f") or value[0] == "'" else value
     held = defaultdict(list)
