@@ -138,6 +138,8 @@ def test_search_equals_scoring_every_review(spark, roots, scratch):
     for r in WordIndex(spark, f"{scratch}/index").search(searches, k=7).orderBy("search", "rank").collect():
         found[r.search].append((r.review_id, r.score))
     assert index.is_complete()
+    # Ids would be most of the index if every posting held one.
+    assert spark.read.parquet(f"{scratch}/index/postings").where("review_id is not null").count() == len(docs)
     for search in searches:
         scores = Counter()
         for word in set(words(search)):
