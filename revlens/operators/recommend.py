@@ -21,7 +21,8 @@ from revlens.session import checkpoint
 
 # Test reviews: those whose id ends in an upper-case letter A-M.
 TEST_ID = r"[A-M]\z"
-BLOCK = 4096
+# Users and businesses that meet in one task.
+USER_BLOCK, BUSINESS_BLOCK = 1 << 14, 1 << 17
 
 
 def _leaning(rest: DataFrame, key: str, damping: float) -> DataFrame:
@@ -43,8 +44,8 @@ class RatingModel:
         businesses = checkpoint(_leaning(centred, "business_id", damping))
         known = centred.join(businesses, "business_id").withColumn("rest", F.col("rest") - F.col("business_id_leaning"))
         users = checkpoint(_leaning(known, "user_id", damping))
-        # ALS wants whole numbers as ids.
-        businesses, users = numbered(businesses, "business"), numbered(users, "user")
+        # ALS wants whole numbers as ids; those of businesses also order equal predictions.
+        businesses, users = numbered(businesses.orderBy("business_id"), "business"), numbered(users, "user")
         rest = checkpoint(
             known.select("user_id", "business_id", "rest")
             .join(users, "user_id").join(businesses.drop("business_id_leaning"), "business_id")
@@ -77,21 +78,26 @@ class RatingModel:
     def best_unseen(self, seen: DataFrame, k: int) -> DataFrame:
         """Per known user the k businesses with the highest prediction that aren't in seen (user_id, business_id).
 
-        Users meet all businesses in blocks: each pair of blocks is one task's work, and its k
-        best per user are merged.
+        Users meet all businesses in large blocks, as numbers without ids, so that few copies of
+        them move: each pair of blocks is one task's work, and its k best per user are merged.
+        Names are looked up for these only.
         """
         rank = self.rank
-        seen = seen.join(self.businesses.select("business_id", "business"), "business_id").distinct()
-        own = seen.groupBy("user_id").agg(F.collect_set("business").alias("seen"))
+        pairs = seen.join(self.businesses.select("business_id", "business"), "business_id").join(
+            self.users.select("user_id", "user"), "user_id"
+        )
+        own = pairs.groupBy("user").agg(F.collect_set("business").alias("seen"))
         n_users, n_businesses = self.users.count(), self.businesses.count()
-        blocks = lambda n: max(1, math.ceil(n / BLOCK))
+        user_blocks, business_blocks = math.ceil(n_users / USER_BLOCK), math.ceil(n_businesses / BUSINESS_BLOCK)
         every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        users = self.users.join(own, "user_id", "left").withColumns({
-            "user_block": (F.col("user") % blocks(n_users)).cast("int"), "business_block": every(blocks(n_businesses)),
-        })
-        businesses = self.businesses.withColumns({
-            "business_block": (F.col("business") % blocks(n_businesses)).cast("int"), "user_block": every(blocks(n_users)),
-        })
+        users = self.users.join(own, "user", "left").select(
+            "user", "user_id_leaning", "user_factors", "seen",
+            (F.col("user") % user_blocks).cast("int").alias("user_block"), every(business_blocks).alias("business_block"),
+        )
+        businesses = self.businesses.select(
+            "business", "business_id_leaning", "business_factors",
+            (F.col("business") % business_blocks).cast("int").alias("business_block"), every(user_blocks).alias("user_block"),
+        )
 
         def factors(rows: pd.Series) -> np.ndarray:
             return np.array([np.zeros(rank) if one is None else one for one in rows], np.float64).reshape(-1, rank)
@@ -99,24 +105,31 @@ class RatingModel:
         def score(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
             found = []
             if len(asked) and len(offered):
-                place = {number: i for i, number in enumerate(offered["business"])}
-                names = offered["business_id"].to_numpy()
-                leaning, vectors = offered["business_id_leaning"].to_numpy(), factors(offered["business_factors"]).T
-                rows = zip(asked["user_id"], asked["user_id_leaning"], factors(asked["user_factors"]), asked["seen"])
-                for user, generous, vector, known in rows:
-                    scores = leaning + generous + vector @ vectors
-                    if known is not None:
-                        scores[[place[number] for number in known if number in place]] = -np.inf
-                    best = np.argpartition(-scores, min(k, len(scores)) - 1)[:k]
-                    found += [(user, names[i], scores[i]) for i in best if np.isfinite(scores[i])]
-            return pd.DataFrame(found, columns=["user_id", "business_id", "score"])
+                wishes, vectors = factors(asked["user_factors"]), factors(offered["business_factors"])
+                leaning, numbers = offered["business_id_leaning"].to_numpy(), offered["business"].to_numpy()
+                # No user's score of a business exceeds its reach: those with the highest are scored first.
+                reach = leaning + np.linalg.norm(vectors, axis=1) * np.linalg.norm(wishes, axis=1).max()
+                first = np.argsort(-reach, kind="stable")
+                reach, leaning, vectors, numbers = reach[first], leaning[first], vectors[first], numbers[first]
+                place = {number: i for i, number in enumerate(numbers)}
+                for user, generous, vector, known in zip(asked["user"], asked["user_id_leaning"], wishes, asked["seen"]):
+                    known = np.array([place[number] for number in known if number in place] if known is not None else [], int)
+                    some = len(known) + 16 * k
+                    while True:
+                        scores = leaning[:some] + vectors[:some] @ vector
+                        scores[known[known < some]] = -np.inf
+                        best = np.argpartition(-scores, min(k, len(scores)) - 1)[:k]
+                        if some >= len(numbers) or scores[best].min() > reach[some]:
+                            break
+                        some *= 4
+                    found += [(user, numbers[i], generous + scores[i]) for i in best if np.isfinite(scores[i])]
+            return pd.DataFrame(found, columns=["user", "business", "score"])
 
         keys = ["user_block", "business_block"]
-        best = users.groupBy(keys).cogroup(businesses.groupBy(keys)).applyInPandas(
-            score, "user_id string, business_id string, score double"
-        )
-        ranked = top_k_per_group(best, ["user_id"], [F.col("score").desc(), F.col("business_id")], k)
-        return ranked.select("user_id", "rank", "business_id", _clipped(F.col("score") + F.lit(self.mean)).alias("predicted"))
+        best = users.groupBy(keys).cogroup(businesses.groupBy(keys)).applyInPandas(score, "user long, business long, score double")
+        ranked = top_k_per_group(best, ["user"], [F.col("score").desc(), F.col("business")], k)
+        named = ranked.join(self.users.select("user", "user_id"), "user").join(self.businesses.select("business", "business_id"), "business")
+        return named.select("user_id", "rank", "business_id", _clipped(F.col("score") + F.lit(self.mean)).alias("predicted"))
 
 
 def business_recommender(

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from revlens.operators.business import business_scorecard
 from revlens.operators.common import NONE, distinct_reviews, numbered, with_copies
 from revlens.operators.graph import friend_suggestions
 from revlens.operators.places import attribute_ratings, local_competition
-from revlens.operators.recommend import business_recommender
+from revlens.operators.recommend import RatingModel, business_recommender
 from revlens.operators.search import WordIndex
 from revlens.operators.text import clean_tokens, without_stop_words
 from revlens.plans import reports
@@ -118,6 +119,30 @@ def test_recommender_beats_the_mean_and_recommends_unseen_businesses(spark, root
     assert all(by_rank[user, rank] >= by_rank[user, rank + 1] for user, rank in by_rank if rank < 4)
 
 
+def test_recommendations_equal_scoring_every_business(spark, monkeypatch):
+    pick = random.Random(5)
+    rows = [(f"u{pick.randrange(30)}", f"b{pick.randrange(90)}", float(pick.randrange(1, 6))) for _ in range(600)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    model = RatingModel(train, damping=1.0, rank=4, regularisation=0.02, rounds=5, seed=1)
+    seen = {row[:2] for row in rows}
+    businesses = model.businesses.collect()
+    want = {
+        u.user_id: sorted((
+            min(5, max(1, model.mean + u.user_id_leaning + b.business_id_leaning + np.dot(u.user_factors, b.business_factors)))
+            for b in businesses if (u.user_id, b.business_id) not in seen
+        ), reverse=True)[:3]
+        for u in model.users.collect()
+    }
+    for users_together, businesses_together in ((1 << 14, 1 << 17), (11, 40)):
+        monkeypatch.setattr("revlens.operators.recommend.USER_BLOCK", users_together)
+        monkeypatch.setattr("revlens.operators.recommend.BUSINESS_BLOCK", businesses_together)
+        found = defaultdict(list)
+        for row in model.best_unseen(train.select("user_id", "business_id"), 3).orderBy("user_id", "rank").collect():
+            assert (row.user_id, row.business_id) not in seen
+            found[row.user_id].append(row.predicted)
+        assert set(found) == set(want) and all(found[user] == pytest.approx(want[user], abs=1e-5) for user in want)
+
+
 def test_recommender_without_training_examples(spark):
     rows = [("rA", "u", "b", 4.0), ("rb", "u", "b", None)]
     scored, recommended = business_recommender(spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double"))
