@@ -274,3 +274,38 @@ def test_topic_vocabulary_holds_rare_words_and_is_never_cut(spark):
     assert cut == []
     few = review_topic_clusters(reviews, none, topics=2, top_words=1, max_doc_share=0.1).collect()
     assert sum(r.reviews for r in few) == 1
+
+
+def test_topic_mixtures_are_fixed_points_of_plain_steps():
+    import numpy as np
+
+    from revlens.operators import topics as T
+
+    # Made-up texts: random words, one text much longer than the others.
+    rng = np.random.default_rng(5)
+    lengths = np.append(rng.integers(1, 30, 300), 400)
+    words = np.concatenate([rng.choice(500, n, replace=False) for n in lengths]).astype(np.int32)
+    texts = T.Texts(words, rng.integers(1, 4, len(words)).astype(float), lengths)
+    model = T.Topics(rng.gamma(0.5, 1, (500, 4)) + 0.1, np.full(4, 0.25))
+    shares = np.exp(model.log_words())
+    found = T.mixtures(texts, model.log_words(), np.vstack((shares, np.zeros(4))), model.prior)
+    for start, length, mixture in zip(texts.starts, lengths, found):
+        part = slice(start, start + length)
+        topic = np.exp(T.digamma(mixture))
+        each = shares[words[part]] * topic
+        step = model.prior + (texts.counts[part, None] * each / each.sum(axis=1, keepdims=True)).sum(axis=0)
+        assert np.abs(step - mixture).mean() < 2 * T.TOLERANCE
+        assert mixture.sum() == pytest.approx(1 + texts.counts[part].sum(), rel=1e-4)
+
+
+def test_topics_part_reviews_that_share_no_words(spark):
+    from revlens.operators.learning import review_topic_clusters
+
+    # Made-up reviews: 30 about food and 50 about rooms.
+    about = [["soup", "bread", "cheese", "salad"], ["bed", "shower", "towel", "pillow"]]
+    rows = [(f"r{i}", " ".join(about[i >= 30][(i + j) % 4] for j in range(3))) for i in range(80)]
+    reviews = spark.createDataFrame(rows, "review_id string, text string")
+    found = review_topic_clusters(reviews, spark.createDataFrame([], "word string"), topics=2, top_words=4).collect()
+    assert {(frozenset(r.word for r in found if r.topic == t), n) for t, n in {(r.topic, r.reviews) for r in found}} == {
+        (frozenset(about[0]), 30), (frozenset(about[1]), 50),
+    }
