@@ -116,6 +116,27 @@ def test_report_suite_holds_the_rows_of_every_report(spark, roots):
         assert keys <= {tuple(own.columns)}, name
 
 
+def test_suite_splits_texts_into_tokens_once(spark):
+    import contextlib
+    import io
+
+    from revlens import schemas
+    from revlens.operators import text as X
+    from revlens.plans.suite import once_each
+
+    texts = {"a": "Good food, good staff!", "b": None, "c": "Don't go - 5 stars? No"}
+    rows = [{"review_id": key, "text": text, "stars": 4.0} for key, text in texts.items()]
+    reviews = spark.createDataFrame([{**dict.fromkeys(schemas.REVIEW.names), **row} for row in rows + rows[:1]], schemas.REVIEW)
+    unique = once_each(spark, reviews)
+    assert_same(unique.select(*reviews.columns).collect(), reviews.distinct().collect(), False)
+    for report in (X.token_table, X.content_words, X.word_graph):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            report(unique).explain()
+        assert "regexp_extract_all" not in out.getvalue()
+        assert_same(report(unique).collect(), report(reviews).collect(), False)
+
+
 def test_reports_from_landed_tables_equal_reports_from_raw(spark, roots, scratch):
     from revlens.operators import activity as A
     from revlens.operators import text as X
