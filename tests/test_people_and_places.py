@@ -177,6 +177,27 @@ def test_search_equals_scoring_every_review(spark, roots, scratch):
         assert len({i for i, _ in found[search]} & {i for _, i in want}) >= len(want) - 1
 
 
+def test_word_index_is_sorted_a_batch_at_a_time(spark, scratch):
+    rows = [("a", "The cat, the dog"), ("b", None), ("c", "... !"), ("d", "bad CAT"), ("e", ""), ("f", "an apple"), ("g", "the zoo")]
+    reviews = with_copies(spark.createDataFrame(rows, "review_id string, text string").coalesce(1), NONE)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        WordIndex(spark, f"{scratch}/index").write(reviews)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    written = spark.read.parquet(f"{scratch}/index/postings").coalesce(1).collect()
+    assert [(r.word, r.review_id, r.occurrences, r.length) for r in written] == [
+        (None, "a", 0, 4), (None, "d", 0, 2), ("bad", None, 1, 2), ("cat", None, 1, 4), ("cat", None, 1, 2), ("dog", None, 1, 4), ("the", None, 2, 4),
+        (None, "f", 0, 2), (None, "g", 0, 2), ("an", None, 1, 2), ("apple", None, 1, 2), ("the", None, 1, 2), ("zoo", None, 1, 2),
+    ]
+    assert [r.review_id for r in WordIndex(spark, f"{scratch}/index").search(["the"]).orderBy("rank").collect()] == ["a", "g"]
+
+
+def test_index_of_no_words_finds_nothing(spark, scratch):
+    reviews = spark.createDataFrame([("a", None), ("b", "..."), ("b", "...")], "review_id string, text string")
+    assert WordIndex(spark, f"{scratch}/index").write(reviews).search(["the", ""]).collect() == []
+
+
 def test_broken_json_lines_are_set_aside_and_reports_run_on_the_rest(spark, scratch):
     lines = {
         "business": ['{"business_id":"b1","name":"A","is_open":1,"stars":4.5,"attributes":{"WiFi":"u\'free\'"},"hours":{"Monday":"9:0 - 23:30"}}', "", '{"business_id":"b2"', "[1]", "null"],
