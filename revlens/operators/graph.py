@@ -39,6 +39,34 @@ def friend_edges(users: DataFrame) -> DataFrame:
     )
 
 
+def _is_in(numbers: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which numbers are in an ordered array; unlike np.isin, this doesn't sort the array again."""
+    return np.searchsorted(ordered, numbers, "right") > np.searchsorted(ordered, numbers, "left")
+
+
+def most_shared(lists: list[np.ndarray], known: np.ndarray, k: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k numbers below n that are in most of the ordered lists but not in known, and in how many; ties by number.
+
+    The longest list isn't counted through: whatever is in no other one is there once,
+    and the first few of these are enough.
+    """
+    *others, longest = sorted(lists, key=len)
+    numbers, times = np.unique(np.concatenate([longest[:0], *others]), return_counts=True)
+    times += _is_in(numbers, longest)
+    known = np.sort(known)
+    first = longest[:k + len(numbers) + len(known)]
+    first = first[~_is_in(first, numbers)]
+    numbers, times = np.append(numbers, first), np.append(times, np.ones_like(first))
+    new = ~_is_in(numbers, known)
+    numbers, times = numbers[new], times[new]
+    if len(numbers) > k:
+        # More lists first, then the smaller number: one whole number orders both.
+        top = np.argpartition(numbers - times * n, k)[:k]
+        numbers, times = numbers[top], times[top]
+    order = np.lexsort((numbers, -times))
+    return numbers[order], times[order]
+
+
 def friend_suggestions(users: DataFrame, k: int = 10, part: int = 1 << 20) -> DataFrame:
     """Per user the k registered people who share the most friends with them and aren't friends yet.
 
@@ -72,7 +100,7 @@ def friend_suggestions(users: DataFrame, k: int = 10, part: int = 1 << 20) -> Da
     members = links.where("registered").select(block, "of", "friend")
     lists = checkpoint(
         links.where("friend_registered").groupBy(F.col("of").alias("middle"), F.floor(F.col("friend") / part))
-        .agg(F.collect_list("friend").alias("friends")).select("middle", "friends")
+        .agg(F.sort_array(F.collect_list("friend")).alias("friends")).select("middle", "friends")
     )
     wanted = members.select(F.col("block").alias("to"), F.col("friend").alias("middle")).distinct().join(lists, "middle")
 
@@ -80,22 +108,15 @@ def friend_suggestions(users: DataFrame, k: int = 10, part: int = 1 << 20) -> Da
         listed, found = defaultdict(list), []
         for middle, friends in zip(known["middle"], known["friends"]):
             listed[middle].append(friends)
-        for person, own in asked.groupby("of")["friend"]:
+        asked = asked.sort_values("of")
+        people, starts = np.unique(asked["of"], return_index=True)
+        for person, own in zip(people, np.split(asked["friend"].to_numpy(), starts[1:])):
             parts = [friends for middle in own for friends in listed.get(middle, ())]
-            if not parts:
-                continue
-            others, common = np.unique(np.concatenate(parts), return_counts=True)
-            new = ~np.isin(others, np.append(own.to_numpy(), person))
-            others, common = others[new], common[new]
-            if len(others) > k:
-                # More common friends first, then the smaller number: one whole number orders both.
-                top = np.argpartition(others - common * n, k)[:k]
-                others, common = others[top], common[top]
-            order = np.lexsort((others, -common))
-            found.append(pd.DataFrame({
-                "of": person, "rank": np.arange(1, len(order) + 1), "suggested": others[order], "common_friends": common[order],
-            }))
-        return pd.concat(found) if found else pd.DataFrame(columns=["of", "rank", "suggested", "common_friends"], dtype="int64")
+            if parts:
+                others, common = most_shared(parts, np.append(own, person), k, n)
+                found.append((np.full(len(others), person), np.arange(1, len(others) + 1), others, common))
+        columns = map(np.concatenate, zip(*found)) if found else [np.array([], "int64")] * 4
+        return pd.DataFrame(dict(zip(["of", "rank", "suggested", "common_friends"], columns)))
 
     ranked = members.groupBy("block").cogroup(wanted.groupBy("to")).applyInPandas(
         best, "of long, rank int, suggested long, common_friends long"

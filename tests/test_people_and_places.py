@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.text import TOKEN_PATTERN
+from revlens.operators import graph
 from revlens.operators.business import business_scorecard
 from revlens.operators.common import NONE, distinct_reviews, numbered, with_copies
 from revlens.operators.graph import friend_suggestions
@@ -77,6 +78,19 @@ def test_suggestions_are_the_same_in_many_blocks(spark, monkeypatch):
     assert sorted(tuple(row) for row in friend_suggestions(table, k=4).collect()) == whole and len(whole) == 240
 
 
+def test_shared_friends_are_found_without_counting_the_longest_list(monkeypatch):
+    pick, counted, unique = random.Random(4), [], np.unique
+    monkeypatch.setattr(graph.np, "unique", lambda numbers, **options: counted.append(len(numbers)) or unique(numbers, **options))
+    for k in (1, 3, 10, 500):
+        for sizes in ([1], [40], [30, 30], [3, 90, 0], [90, 20, 20, 5]):
+            lists = [np.array(sorted(pick.sample(range(100), size)), "int64") for size in sizes]
+            known = np.array(pick.sample(range(100), 12))
+            times = Counter(i for one in lists for i in one.tolist() if i not in known)
+            numbers, shared = graph.most_shared(lists, known, k, 100)
+            assert list(zip(numbers, shared)) == sorted(times.items(), key=lambda of: (-of[1], of[0]))[:k]
+            assert counted.pop() == sum(sizes) - max(sizes)
+
+
 def test_attributes_equal_reading_the_literals(spark, roots):
     clean = lambda value: str(ast.literal_eval(value)) if value[:2] in ("u'", "'f") or value[0] == "'" else value
     held = defaultdict(list)
